@@ -73,9 +73,22 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{root}/ledgerlens-warehouse"
 
 
+def local_fs_path(path: str) -> str | None:
+    """The operating-system path of a local-file URI, or None for other
+    file systems."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    if path.startswith("/"):
+        return path
+    return None
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the warehouse for one run of a job."""
     path = f"{warehouse_root(spark)}/{label}/run-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    local = local_fs_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path
