@@ -147,6 +147,14 @@ def latest_period_rows(df: DataFrame, period: str = "year") -> DataFrame:
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Append the columns of a one-row statistics frame to every row of ``df``.
 
-    ``one_row`` must be a global aggregate (exactly one row by construction),
-    so broadcasting it is bounded whatever the data size."""
-    return df.join(F.broadcast(one_row), how="inner", on=F.lit(True))
+    ``one_row`` must be a global aggregate (exactly one row by construction).
+    Its single row is computed first and attached as literal columns, so the
+    plan of ``df`` does not embed a second copy of its own lineage (a chain
+    of statistics steps stays linear instead of doubling at every step)."""
+    rows = one_row.collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected a one-row statistics frame, got {len(rows)} rows")
+    values = rows[0]
+    return df.withColumns(
+        {f.name: F.lit(values[f.name]).cast(f.dataType) for f in one_row.schema.fields}
+    )
