@@ -199,3 +199,34 @@ def winsorize(spark: SparkSession, tables_dir: str) -> DataFrame:
     panel = read_panel(spark, tables_dir)
     return clip(panel, indicator_columns(panel)).select("row_seq", "di01", "dm01", "si01")
 
+
+
+def _dense_coordinates(series: DataFrame, threshold: float = 0.95) -> list[str]:
+    """Indicator columns of the keyed series whose missing share is at most
+    ``threshold`` (one small aggregate, one value per column)."""
+    codes = indicator_columns(series)
+    report = cleaning.sparse_column_report(series.select(*codes), threshold).where("dropped").collect()
+    dropped = {r.column_name for r in report}
+    return [c for c in codes if c not in dropped]
+
+
+def impute_knn(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Every missing indicator cell of the keyed panel filled from its five
+    nearest rows (inverse-distance weighted), one row per filled cell."""
+    from ledgerlens.operators.imputation import knn_fill
+
+    series = keyed_series(read_panel(spark, tables_dir))
+    coords = _dense_coordinates(series)
+    filled = knn_fill(series, series, [ENTITY, PERIOD], SEQ, coords, k=k)
+    return filled.select(ENTITY, F.col(PERIOD).cast("int").alias(PERIOD), "column_name", "value")
+
+
+def impute_iterative(spark: SparkSession, tables_dir: str, max_rounds: int = 10) -> DataFrame:
+    """Every missing indicator cell of the keyed panel filled by rounds of
+    least squares on the other indicators, one row per filled cell."""
+    from ledgerlens.operators.imputation import iterative_fill
+
+    series = keyed_series(read_panel(spark, tables_dir))
+    coords = _dense_coordinates(series)
+    filled = iterative_fill(series, [ENTITY, PERIOD], coords, max_rounds=max_rounds)
+    return filled.select(ENTITY, F.col(PERIOD).cast("int").alias(PERIOD), "column_name", "value", "rounds")
