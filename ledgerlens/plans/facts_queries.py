@@ -229,6 +229,20 @@ def component_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.agg(F.array(*aggs).alias("a")).select(F.explode("a").alias("r")).select("r.*")
 
 
+HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(overall_financial_development_index AS DOUBLE) AS x FROM development_facts
+           WHERE year = (SELECT max(year) FROM development_facts)
+             AND overall_financial_development_index IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 20 AS w FROM v),
+grid AS (SELECT CAST(range AS INTEGER) AS bin, lo + (range - 1) * w AS lower, lo + range * w AS upper, lo, hi
+         FROM range(1, 21), b)
+SELECT g.bin, g.lower, g.upper, count(v.x) AS count
+FROM grid g LEFT JOIN v
+  ON CASE WHEN g.hi = g.lo THEN g.bin = 1 ELSE v.x >= g.lower AND (v.x < g.upper OR g.bin = 20) END
+GROUP BY g.bin, g.lower, g.upper
+"""
+
+
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = cleaning.latest_period_rows(read_facts(spark, tables_dir), PERIOD)
     return analytics.equal_width_histogram(latest, OVERALL_INDEX, 20)
@@ -308,6 +322,19 @@ def detail_table(spark: SparkSession, tables_dir: str, rows: int = 50) -> DataFr
     )
 
 
+DISTINCT_VALUES_SQL = """
+SELECT 'country_code' AS field, country_code AS value,
+       CAST(row_number() OVER (ORDER BY country_code) AS INTEGER) AS position
+FROM (SELECT DISTINCT country_code FROM development_facts WHERE country_code IS NOT NULL)
+UNION ALL
+SELECT 'region', region, CAST(row_number() OVER (ORDER BY region) AS INTEGER)
+FROM (SELECT DISTINCT region FROM development_facts WHERE region IS NOT NULL)
+UNION ALL
+SELECT 'year', CAST(year AS VARCHAR), CAST(row_number() OVER (ORDER BY year) AS INTEGER)
+FROM (SELECT DISTINCT year FROM development_facts WHERE year IS NOT NULL)
+"""
+
+
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct entities, regions and years for the selectors."""
     facts = read_facts(spark, tables_dir)

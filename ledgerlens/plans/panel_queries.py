@@ -60,12 +60,25 @@ def drop_sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.sparse_column_report(read_panel(spark, tables_dir), 0.95)
 
 
+DEDUPE_KEYS_SQL = """
+SELECT row_seq, iso3, year, di01
+FROM (SELECT *, row_number() OVER (PARTITION BY iso3, year ORDER BY row_seq) AS rn FROM indicator_panel)
+WHERE rn = 1
+"""
+
+
 def dedupe_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sheet row per (iso3, year)."""
     kept = cleaning.dedupe_keys(read_panel(spark, tables_dir), ENTITY, PERIOD, SEQ)
     return kept.select("row_seq", "iso3", "year", "di01")
 
 
+KEEP_COVERED_ENTITIES_SQL = """
+SELECT row_seq, iso3, year FROM indicator_panel
+WHERE iso3 IN (SELECT iso3 FROM indicator_panel GROUP BY iso3 HAVING count(DISTINCT year) >= 5)
+"""
+
+
 def keep_covered_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of entities with at least five distinct years."""
     kept = cleaning.keep_covered_entities(read_panel(spark, tables_dir), ENTITY, PERIOD, 5)
@@ -80,10 +93,28 @@ def missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missing_profile(read_panel(spark, tables_dir), 0.95)
 
 
+PERIOD_COVERAGE_SQL = """
+SELECT year, count(*) AS rows,
+       (SELECT min(year) FROM indicator_panel) AS first_year,
+       (SELECT max(year) FROM indicator_panel) AS last_year,
+       (SELECT count(DISTINCT year) FROM indicator_panel) AS distinct_years
+FROM indicator_panel GROUP BY year
+"""
+
+
 def period_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.period_coverage(read_panel(spark, tables_dir), PERIOD)
 
 
+GROUP_COVERAGE_SQL = """
+SELECT 'all' AS grouping, CAST(NULL AS VARCHAR) AS group_value, count(DISTINCT iso3) AS entities FROM indicator_panel
+UNION ALL
+SELECT 'region', region, count(DISTINCT iso3) FROM indicator_panel WHERE region IS NOT NULL GROUP BY region
+UNION ALL
+SELECT 'income', income, count(DISTINCT iso3) FROM indicator_panel WHERE income IS NOT NULL GROUP BY income
+"""
+
+
 def group_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.group_coverage(read_panel(spark, tables_dir), ENTITY)
 
@@ -166,6 +197,22 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_series(read_panel(spark, tables_dir))
 
 
+LAG_FEATURE_SQL = """
+WITH s AS (
+  SELECT iso3, year,
+         CASE WHEN isnan(di01) THEN NULL ELSE di01 END AS di01,
+         CASE WHEN isnan(dm01) THEN NULL ELSE dm01 END AS dm01,
+         CASE WHEN isnan(si01) THEN NULL ELSE si01 END AS si01,
+         CASE WHEN isnan(ai01) THEN NULL ELSE ai01 END AS ai01
+  FROM (SELECT *, row_number() OVER (PARTITION BY iso3, year ORDER BY row_seq) AS rn FROM indicator_panel)
+  WHERE rn = 1)
+SELECT iso3, year,
+       lag(di01) OVER (PARTITION BY iso3 ORDER BY year) AS di01_lag1,
+       lag(dm01) OVER (PARTITION BY iso3 ORDER BY year) AS dm01_lag1
+FROM s
+"""
+
+
 def lag_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = timeseries.lag_features(_series(spark, tables_dir), ["di01", "dm01"], ENTITY, PERIOD)
     return out.select("iso3", "year", "di01_lag1", "dm01_lag1")
@@ -181,6 +228,24 @@ def growth_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("iso3", "year", "di01_growth", "dm01_growth")
 
 
+FORWARD_FILL_SQL = """
+WITH s AS (
+  SELECT iso3, year,
+         CASE WHEN isnan(di01) THEN NULL ELSE di01 END AS di01,
+         CASE WHEN isnan(dm01) THEN NULL ELSE dm01 END AS dm01,
+         CASE WHEN isnan(si01) THEN NULL ELSE si01 END AS si01,
+         CASE WHEN isnan(ai01) THEN NULL ELSE ai01 END AS ai01
+  FROM (SELECT *, row_number() OVER (PARTITION BY iso3, year ORDER BY row_seq) AS rn FROM indicator_panel)
+  WHERE rn = 1)
+SELECT iso3, year,
+       last_value(di01 IGNORE NULLS) OVER (PARTITION BY iso3 ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS di01,
+       last_value(dm01 IGNORE NULLS) OVER (PARTITION BY iso3 ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS dm01,
+       last_value(si01 IGNORE NULLS) OVER (PARTITION BY iso3 ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS si01,
+       last_value(ai01 IGNORE NULLS) OVER (PARTITION BY iso3 ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ai01
+FROM s
+"""
+
+
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["di01", "dm01", "si01", "ai01"]
     out = timeseries.forward_fill(_series(spark, tables_dir).select("iso3", "year", *cols), cols, ENTITY, PERIOD)
