@@ -36,7 +36,14 @@ def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFram
     targets = floating if columns is None else floating.intersection(columns)
     if not targets:
         return df
-    return df.select(*[clean_double(c).alias(c) if c in targets else F.col(c) for c in df.columns])
+    # SQL text: one call into the JVM per column, which matters for wide panels.
+    def cleaned(c: str) -> Column:
+        q = "`" + c.replace("`", "``") + "`"
+        return F.expr(
+            f"CASE WHEN isnan({q}) OR abs({q}) = CAST('Infinity' AS DOUBLE) THEN CAST(NULL AS DOUBLE) ELSE {q} END"
+        ).alias(c)
+
+    return df.select(*[cleaned(c) if c in targets else F.col(c) for c in df.columns])
 
 
 def present_count(columns: Sequence[str | Column]) -> Column:
