@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.stats import pearson, quantiles
 from ledgerlens.operators.cleaning import attach_one_row
-from ledgerlens.operators.ranking import join_bounded
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "indicator",
@@ -117,7 +116,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     stats = stats.select(
         group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    j = join_bounded(vals, stats, on=group, how="inner")
+    j = vals.join(stats, on=group, how="inner")
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
     return j.groupBy(group).agg(

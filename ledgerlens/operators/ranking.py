@@ -1,10 +1,11 @@
-"""Exact ranks for global or few-group orderings, and size-checked joins.
+"""Exact ranks for global or few-group orderings.
 
 A ``row_number`` window partitioned by a low-cardinality key (a region, an
 income group, or no key at all) sends each group to one task.  ``ordinal_rank``
 instead range-partitions on the full ordering, numbers rows inside each
 partition and adds the counts of the earlier partitions of the same group,
-taken from a small (group x partition) table.
+taken from a small (group x partition) table.  The partitioned rows are
+written once: planned twice, they could be cut at different points.
 """
 
 from __future__ import annotations
@@ -14,25 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest small side broadcast by ``join_bounded`` without further checks.
-BROADCAST_MAX_ROWS = 1_000_000
+from ledgerlens.session import new_run_dir
 
 _POS_BITS = 33
 
 
-def join_bounded(
-    big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Join with ``small`` broadcast only after its row count is checked.
-
-    Above ``max_rows`` the join stays a shuffle join, where adaptive
-    execution can still split skewed keys."""
-    small = small.cache()
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on=on, how=how)
-    return big.join(small, on=on, how=how)
-
-
 def ordinal_rank(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -59,6 +46,9 @@ def ordinal_rank(
             "__pos": F.col("__mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)),
         }
     )
+    path = f"{new_run_dir(spark, 'ranks')}/rows"
+    tagged.drop("__mid").write.parquet(path)
+    tagged = spark.read.schema(tagged.drop("__mid").schema).parquet(path)
     per_part = tagged.groupBy(*group_cols, "__pid").agg(
         F.count(F.lit(1)).alias("__cnt"), F.min("__pos").alias("__first")
     )

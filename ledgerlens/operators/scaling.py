@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import clean_double
 from ledgerlens.functions.stats import quantile, quantiles
 from ledgerlens.operators.cleaning import attach_one_row
-from ledgerlens.operators.ranking import join_bounded
 
 
 def _drop_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -127,6 +126,6 @@ def label_encode(df: DataFrame, column: str, output: str, unknown: str = "Unknow
     size check (label sets are small, but the check keeps that honest)."""
     codes = codes if codes is not None else label_codes(df, column, unknown)
     keyed = df.withColumn("__label", F.coalesce(F.col(column), F.lit(unknown)))
-    mapped = join_bounded(keyed, codes.withColumnRenamed("label", "__label").withColumnRenamed("code", output),
+    mapped = keyed.join(codes.withColumnRenamed("label", "__label").withColumnRenamed("code", output),
                           on="__label", how="left")
     return mapped.drop("__label")

@@ -282,10 +282,11 @@ def entity_rankings(spark: SparkSession, tables_dir: str, year: int = 2019, k: i
 
 def top_bottom_k(spark: SparkSession, tables_dir: str, year: int = 2015) -> DataFrame:
     """Top 15 of a chosen year; top and bottom 5 of the latest year."""
-    facts = read_facts(spark, tables_dir).where(F.col(OVERALL_INDEX).isNotNull())
+    facts = read_facts(spark, tables_dir).select(ENTITY, PERIOD, "id", OVERALL_INDEX)
+    valued = F.col(OVERALL_INDEX).isNotNull()
     ties = [F.col(ENTITY).asc(), F.col("id").asc()]
-    chosen = facts.where(F.col(PERIOD) == year).orderBy(F.col(OVERALL_INDEX).desc(), *ties).limit(15)
-    latest = cleaning.latest_period_rows(facts, PERIOD)
+    chosen = facts.where(valued & (F.col(PERIOD) == year)).orderBy(F.col(OVERALL_INDEX).desc(), *ties).limit(15)
+    latest = cleaning.latest_period_rows(facts, PERIOD).where(valued)
     top5 = latest.orderBy(F.col(OVERALL_INDEX).desc(), *ties).limit(5)
     bottom5 = latest.orderBy(F.col(OVERALL_INDEX).asc(), *ties).limit(5)
     parts = []

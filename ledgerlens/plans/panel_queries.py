@@ -69,8 +69,8 @@ WHERE rn = 1
 
 def dedupe_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First sheet row per (iso3, year)."""
-    kept = cleaning.dedupe_keys(read_panel(spark, tables_dir), ENTITY, PERIOD, SEQ)
-    return kept.select("row_seq", "iso3", "year", "di01")
+    panel = read_panel(spark, tables_dir).select("row_seq", "iso3", "year", "di01")
+    return cleaning.dedupe_keys(panel, ENTITY, PERIOD, SEQ)
 
 
 KEEP_COVERED_ENTITIES_SQL = """
@@ -193,8 +193,10 @@ def composite_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_composite_indices(panel).select("row_seq", *ALL_INDICES)
 
 
-def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed_series(read_panel(spark, tables_dir))
+def _series(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The keyed panel with only the given indicators, so that the scan reads
+    no others."""
+    return keyed_series(read_panel(spark, tables_dir).select(ENTITY, PERIOD, SEQ, *columns))
 
 
 LAG_FEATURE_SQL = """
@@ -214,17 +216,17 @@ FROM s
 
 
 def lag_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = timeseries.lag_features(_series(spark, tables_dir), ["di01", "dm01"], ENTITY, PERIOD)
+    out = timeseries.lag_features(_series(spark, tables_dir, "di01", "dm01"), ["di01", "dm01"], ENTITY, PERIOD)
     return out.select("iso3", "year", "di01_lag1", "dm01_lag1")
 
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = timeseries.moving_average(_series(spark, tables_dir), ["di01", "dm01"], ENTITY, PERIOD)
+    out = timeseries.moving_average(_series(spark, tables_dir, "di01", "dm01"), ["di01", "dm01"], ENTITY, PERIOD)
     return out.select("iso3", "year", "di01_ma3", "dm01_ma3")
 
 
 def growth_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = timeseries.growth_rate(_series(spark, tables_dir), ["di01", "dm01"], ENTITY, PERIOD)
+    out = timeseries.growth_rate(_series(spark, tables_dir, "di01", "dm01"), ["di01", "dm01"], ENTITY, PERIOD)
     return out.select("iso3", "year", "di01_growth", "dm01_growth")
 
 
@@ -248,12 +250,12 @@ FROM s
 
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["di01", "dm01", "si01", "ai01"]
-    out = timeseries.forward_fill(_series(spark, tables_dir).select("iso3", "year", *cols), cols, ENTITY, PERIOD)
+    out = timeseries.forward_fill(_series(spark, tables_dir, *cols), cols, ENTITY, PERIOD)
     return out.select("iso3", "year", *cols)
 
 
 def interpolate_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    series = _series(spark, tables_dir)
+    series = _series(spark, tables_dir, "di01", "dm01", "si01")
     out = timeseries.interpolate_linear(series, indicator_columns(series), ENTITY, PERIOD)
     return out.select("iso3", "year", "di01", "dm01", "si01")
 

@@ -156,8 +156,8 @@ def cross_validate(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     folds = V.expanding_folds(rows, PERIOD, k)
     per = V.fold_scores(rows, folds, "fold", PERIOD, X, Y).select("fold", "train_rows", "test_rows", "mse", "r2")
     summary = per.agg(
-        F.lit(0).alias("fold"), F.sum("train_rows").cast("bigint").alias("train_rows"),
-        F.sum("test_rows").cast("bigint").alias("test_rows"), F.avg("mse").alias("mse"), F.avg("r2").alias("r2"),
+        F.lit(0).alias("fold"), F.lit(None).cast("bigint").alias("train_rows"),
+        F.lit(None).cast("bigint").alias("test_rows"), F.avg("mse").alias("mse"), F.avg("r2").alias("r2"),
         F.stddev_pop("mse").alias("mse_std"), F.sqrt(F.avg("mse")).alias("rmse"),
     )
     fold_rows = per.withColumns({"mse_std": F.lit(None).cast("double"), "rmse": F.lit(None).cast("double")})

@@ -85,9 +85,8 @@ def split_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def daily_losses(ticks: DataFrame) -> DataFrame:
-    """(instrument_id, day, close, ret, loss) from valid ticks: exact repeats
-    count once, the day's close is its latest tick (ties by larger data_id)."""
-    valid = ticks.where(F.col("price") > 0).distinct()
+    """(instrument_id, day, close, ret, loss) from valid ticks; the day's close is its latest tick (ties by larger data_id)."""
+    valid = ticks.where(F.col("price") > 0)
     closes = valid.groupBy("instrument_id", F.to_date("data_timestamp").alias("day")).agg(
         F.max_by(F.col("price").cast("double"), F.struct("data_timestamp", "data_id")).alias("close")
     )
@@ -99,7 +98,8 @@ def daily_losses(ticks: DataFrame) -> DataFrame:
 
 def value_at_risk(ticks: DataFrame) -> DataFrame:
     """Historical, parametric and stressed VaR per instrument at each
-    confidence and horizon (square-root-of-time scaling)."""
+    confidence and horizon (square-root-of-time scaling).  Instruments with
+    too few returns stay, with NULLs."""
     losses = daily_losses(ticks)
     lo, hi = STRESS_WINDOW
     in_stress = F.col("day").between(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
@@ -112,6 +112,7 @@ def value_at_risk(ticks: DataFrame) -> DataFrame:
         F.count_if(in_stress).alias("n_stress"),
         F.percentile(F.when(in_stress, F.col("loss")), F.array(*[F.lit(c) for c in confs])).alias("stress"),
     )
+    per = ticks.select("instrument_id").distinct().join(per, on="instrument_id", how="left")
     rows = []
     for i, c in enumerate(confs):
         for h in VAR_HORIZONS:
