@@ -150,13 +150,13 @@ def _alike(shared: DataFrame, percent: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
         current, docs, profiles, size = None, [], [], 0
-        met: set[tuple[int, ...]] = set()  # similar texts share many parts
+        met: set[bytes] = set()  # digests of groups; similar texts share many parts
 
         def new(group: list[int]) -> bool:
             if len(met) > COMPARED * BLOCK:
                 met.clear()
             before = len(met)
-            met.add(tuple(group))
+            met.add(xxhash.xxh3_128_digest(np.array(group, np.int64).tobytes()))
             return len(met) > before
 
         for batch in batches:
@@ -207,13 +207,16 @@ def linked(sets: list[np.ndarray], percent: int, known: list[int] | None = None)
     for i, group in enumerate(known or []):
         forest.join(first.setdefault(group, i), i)
     order = np.argsort([len(s) for s in sets], kind="stable")
-    values, inverse = np.unique(np.concatenate([sets[i] for i in order]) if sets else [], return_inverse=True)
+    values, inverse, counts = np.unique(np.concatenate([sets[i] for i in order]) if sets else [], return_inverse=True, return_counts=True)
+    shared = np.cumsum(counts > 1) - 1  # only values of several sets need a list
+    inverse = np.where(counts[inverse] > 1, shared[inverse], -1)
     sizes = [len(sets[i]) for i in order]
     ends = offsets_of(np.array(sizes, np.int64))
-    lists: list[list[int]] = [[] for _ in values]  # of places in order, ascending
+    lists: list[list[int]] = [[] for _ in range(int((counts > 1).sum()))]  # of places in order, ascending
     links = []
     for place, i in enumerate(order):
-        size, own = len(sets[i]), inverse[ends[place] : ends[place + 1]].tolist()
+        size, own = len(sets[i]), inverse[ends[place] : ends[place + 1]]
+        own = own[own >= 0].tolist()
         needed = (percent * size + 99) // 100  # of this set, in any similar one
         first_place = bisect_left(sizes, needed)  # smaller sets are not similar
         ranked = sorted((lists[v] for v in own if lists[v]), key=len)

@@ -17,7 +17,7 @@ from ledgerlens.session import ensure_checkpoint_dir
 #: Characters that a Python task works on at once, whatever the batch it got.
 SLICE_CHARS = 4_000_000
 #: Entries after which a task's word cache starts anew.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
