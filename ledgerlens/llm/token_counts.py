@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.byte_bpe import count_tokens, default_vocabulary
+from ledgerlens.llm.texts import stored
 from ledgerlens.sources.tables import read_table
 
 #: Lengths per block of the two-step running sums.
@@ -90,4 +91,5 @@ def length_quantile(limits: DataFrame, share: float) -> DataFrame:
 def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The limits table of all documents."""
     docs = read_table(spark, tables_dir, "documents")
-    return limits_table(length_histogram(count_tokens(docs, default_vocabulary(), keep=())))
+    # Written once: the table reads the histogram twice.
+    return limits_table(stored(length_histogram(count_tokens(docs, default_vocabulary(), keep=())), "lengths"))
