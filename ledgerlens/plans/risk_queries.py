@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.risk import credit, liquidity, market, operational
+from ledgerlens.risk import credit, liquidity, market, operational, positions, report
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import read_table
 
@@ -192,3 +192,22 @@ def portfolio_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
         credit_portfolio(spark, tables_dir), value_at_risk(spark, tables_dir),
         _t(spark, tables_dir, "portfolio_positions"), _t(spark, tables_dir, "funding_sources"),
     )
+
+
+def mark_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return positions.mark_positions(_t(spark, tables_dir, "portfolio_positions"), _t(spark, tables_dir, "market_data"))
+
+
+def portfolio_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return positions.portfolio_value_at_risk(_t(spark, tables_dir, "portfolio_positions"), _t(spark, tables_dir, "market_data"))
+
+
+def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the headline figures of all risk dimensions as a table."""
+    rows = report.risk_report(
+        credit_portfolio(spark, tables_dir), concentration(spark, tables_dir), capital_compliance(spark, tables_dir),
+        liquidity_ratios(spark, tables_dir), threshold_status(spark, tables_dir),
+    )
+    path = f"{new_run_dir(spark, 'risk_report')}/report"
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
