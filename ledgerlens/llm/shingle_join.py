@@ -207,40 +207,62 @@ def linked(sets: list[np.ndarray], percent: int, known: list[int] | None = None)
     for i, group in enumerate(known or []):
         forest.join(first.setdefault(group, i), i)
     order = np.argsort([len(s) for s in sets], kind="stable")
-    values, inverse, counts = np.unique(np.concatenate([sets[i] for i in order]) if sets else [], return_inverse=True, return_counts=True)
-    shared = np.cumsum(counts > 1) - 1  # only values of several sets need a list
-    inverse = np.where(counts[inverse] > 1, shared[inverse], -1)
     sizes = [len(sets[i]) for i in order]
-    ends = offsets_of(np.array(sizes, np.int64))
-    lists: list[list[int]] = [[] for _ in range(int((counts > 1).sum()))]  # of places in order, ascending
+    held, counts = _repeated(sets)
+    # The lists of places lie one after the other, as a Python object for each
+    # would take most of a task's memory. Each fills up in ascending order.
+    starts = offsets_of(counts)
+    filled = starts[:-1].copy()
+    stored_places = np.empty(starts[-1], np.int32)
+    places = memoryview(stored_places)
     links = []
     for place, i in enumerate(order):
-        size, own = len(sets[i]), inverse[ends[place] : ends[place + 1]]
-        own = own[own >= 0].tolist()
+        size, own = len(sets[i]), held[i]
         needed = (percent * size + 99) // 100  # of this set, in any similar one
         first_place = bisect_left(sizes, needed)  # smaller sets are not similar
-        ranked = sorted((lists[v] for v in own if lists[v]), key=len)
-        split = max(0, len(ranked) - (needed - 1))  # a similar set is in at least one of the short lists
-        for other, hits in groupby(merge(*(r[bisect_left(r, first_place) :] for r in ranked[:split]))):
+        begin, end = starts[own], filled[own]
+        ranked = np.argsort(end - begin, kind="stable")
+        ranked = ranked[np.searchsorted((end - begin)[ranked], 1) :]
+        spans = list(zip(begin[ranked].tolist(), end[ranked].tolist()))
+        split = max(0, len(spans) - (needed - 1))  # a similar set is in at least one of the short lists
+        short = (places[bisect_left(places, first_place, lo, hi) : hi] for lo, hi in spans[:split])
+        for other, hits in groupby(merge(*short)):
             j = order[other]
             if forest.root(i) == forest.root(j):
                 continue
-            common, left = sum(1 for _ in hits), len(ranked) - split
+            common, left = sum(1 for _ in hits), len(spans) - split
             overlap = -(-percent * (size + len(sets[j])) // (100 + percent))
-            for long in ranked[split:]:
+            for lo, hi in spans[split:]:
                 if common >= overlap or common + left < overlap:
                     break
-                at = bisect_left(long, other)
-                common += at < len(long) and long[at] == other
+                at = bisect_left(places, other, lo, hi)
+                common += at < hi and places[at] == other
                 left -= 1
             if common >= overlap:
                 forest.join(i, j)
                 links.append((int(i), int(j)))
-        for v in own:
-            lists[v].append(place)
+        stored_places[end] = place
+        filled[own] += 1
     return links
 
 
+def _repeated(sets: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Only values of several sets need a list: their numbers in each set, and
+    how many sets have each."""
+    pooled = np.concatenate(sets) if sets else np.empty(0, np.uint64)
+    pooled.sort()
+    values = np.unique(pooled[1:][pooled[1:] == pooled[:-1]])
+    del pooled
+    held, counts = [], np.zeros(len(values), np.int64)
+    for one in sets:
+        at = np.searchsorted(values, one)
+        found = at < len(values)
+        found[found] = values[at[found]] == one[found]
+        held.append(at[found].astype(np.int32))
+        counts[held[-1]] += 1
+    return held, counts
+
+
 def _search(rows: DataFrame, percent: int) -> DataFrame:
     """Links within each group of rows: columns a and b. ``rows`` has the
     group's keys root and tile, doc_id, known (equal for texts that are
@@ -256,12 +278,13 @@ def _search(rows: DataFrame, percent: int) -> DataFrame:
 
         current, group = None, {}
         for batch in batches:
-            for root, tile, doc, known, value in zip(*(column.to_pylist() for column in batch.columns)):
-                if (root, tile) != current:
-                    if len(group) > 1:
-                        yield links(group)
-                    current, group = (root, tile), {}
-                group[doc, value] = known
+            for start in range(0, batch.num_rows, BLOCK):  # not the sets of a whole batch at once
+                for root, tile, doc, known, value in zip(*(column.to_pylist() for column in batch.slice(start, BLOCK).columns)):
+                    if (root, tile) != current:
+                        if len(group) > 1:
+                            yield links(group)
+                        current, group = (root, tile), {}
+                    group[doc, value] = known
         if len(group) > 1:
             yield links(group)
 
