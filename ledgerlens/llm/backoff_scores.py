@@ -19,7 +19,7 @@ from ledgerlens.llm.texts import WordHashes, ngram_hashes, offsets_of, text_valu
 from ledgerlens.sources.tables import read_table
 
 #: Longest n-grams, and the factor for each step down to a shorter one.
-ORDER, BACKOFF = 2, 0.4
+ORDER, BACKOFF = 3, 0.4
 #: Documents per block, on average.
 BLOCK_DOCS = 1000
 

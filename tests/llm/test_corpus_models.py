@@ -20,19 +20,20 @@ from ledgerlens.llm.source_mixing import mixing_rates, repeat_to_weights
 from tests.llm.tables import ODD, documents, words
 
 
-def direct_scores(texts: list[str]) -> list[float]:
+def direct_scores(texts: list[str], order: int) -> list[float]:
     found = []
     for own, text in enumerate(texts):
-        one, two = Counter(), Counter()
+        grams = Counter()
         for i, other in enumerate(texts):
             if i != own:
                 w = other.split()
-                one.update(w)
-                two.update(zip(w, w[1:]))
+                grams.update(tuple(w[j : j + n]) for n in range(1, order + 1) for j in range(len(w) - n + 1))
+                grams[()] += len(w)
         w, total = text.split(), 0.0
-        for i, word in enumerate(w):
-            pair = two[w[i - 1], word] if i else 0
-            total += math.log(pair / one[w[i - 1]]) if pair else math.log(BACKOFF * max(one[word], 1) / max(sum(one.values()), 1))
+        for i in range(len(w)):
+            n = next((n for n in range(min(order, i + 1), 1, -1) if grams[tuple(w[i + 1 - n : i + 1])]), 1)
+            gram = tuple(w[i + 1 - n : i + 1])
+            total += math.log(BACKOFF ** (order - n) * max(grams[gram], 1) / max(grams[gram[:-1]], 1))
         found.append(total)
     return found
 
@@ -40,8 +41,10 @@ def direct_scores(texts: list[str]) -> list[float]:
 def test_backoff_scores_equal_direct_counts(spark):
     rng = random.Random(4)
     texts = [" ".join(rng.choice("a b c d e f g h".split()) for _ in range(rng.randint(1, 30))) for _ in range(40)]
-    got = {r["doc_id"]: r["log_score"] for r in backoff_scores(documents(spark, dict(enumerate(texts)))).collect()}
-    assert [got[i] for i in range(40)] == pytest.approx(direct_scores(texts))
+    docs = documents(spark, dict(enumerate(texts)))
+    for scored, order in ((backoff_scores(docs), 3), (backoff_scores(docs, 2), 2), (backoff_scores(docs, 4), 4)):
+        got = {r["doc_id"]: r["log_score"] for r in scored.collect()}
+        assert [got[i] for i in range(40)] == pytest.approx(direct_scores(texts, order))
     odd = backoff_scores(documents(spark, ODD, extra=True)).collect()
     assert len(odd) == len(ODD)
     assert all(r["mean_log_score"] is None for r in odd if r["doc_id"] in (1, 2, 3))
