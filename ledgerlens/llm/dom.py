@@ -9,11 +9,17 @@ import numpy as np
 
 #: Elements without content, without readable text, and within a line of text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = frozenset("audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split())
+SILENT = frozenset(
+    "annotation annotation-xml audio button canvas datalist head iframe noscript object script select style svg template textarea title video".split()
+)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q ruby s samp small span strike"
-    " strong sub sup time tt u var wbr br".split()
+    " strong sub sup time tt u var wbr br"
+    " annotation annotation-xml maction math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms"
+    " mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
+#: Elements that can stand in a page's head.
+HEADED = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Elements whose open one of the same group ends where a new one begins.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _HOLDERS = frozenset("ul ol dl table tbody thead tfoot div section article aside nav form body blockquote".split())
@@ -60,9 +66,19 @@ class Page(HTMLParser):
             self.silent -= tag in SILENT
         del self.open[depth:]
 
+    def _close_head(self) -> None:
+        """End a head whose end tag was left out, if nothing in it is open."""
+        if self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            heads = [depth for depth, (name, _) in enumerate(self.open) if name == "head"]
+            self._close(heads[0] if heads else len(self.open))
         if tag in ("html", "body"):
             return
+        if tag not in HEADED:
+            self._close_head()
         if tag not in INLINE:
             self.block += 1
             ends = SIBLINGS.get(tag, ("p", "h1", "h2", "h3", "h4", "h5", "h6") if tag not in SILENT else ())
@@ -101,6 +117,8 @@ class Page(HTMLParser):
                 return  # such an end belongs to nothing that is open here
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._close_head()
         if not self.silent:
             self.pieces.append((self.open[-1][1], self.block, self.links > 0, data))
 

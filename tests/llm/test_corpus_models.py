@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm.backoff_scores import BACKOFF, backoff_scores
-from ledgerlens.llm.dom import decode as decode_tree
+from ledgerlens.llm.dom import Page, decode as decode_tree
 from ledgerlens.llm.html_extraction import _LabelledPage, extract, train as train_trees
 from ledgerlens.llm.license_scan import scan
 from ledgerlens.llm.page_layouts import labelled_page
@@ -104,6 +104,23 @@ def test_decoded_trees_have_no_kept_node_below_a_dropped_one():
         assert kept[0] and all(kept[parent[i]] or not kept[i] for i in range(1, 12))
 
 
+@pytest.mark.parametrize("start", ["</head><body>", "<body>", "", "<noscript><img src=x></noscript><body>"])
+def test_text_after_a_head_without_end_tag(start):
+    page = Page(f"<!doctype html><html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}<p>First.<p>Second.")
+    assert page.text(np.ones(len(page.parent), bool)) == "First.\nSecond."
+
+
+def test_text_right_after_the_title():
+    page = Page("<head><title>Name</title>Words <b>and</b> more")
+    assert page.text(np.ones(len(page.parent), bool)) == "Words and more"
+
+
+def test_formulas_stay_in_their_line():
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='application/x-tex'>x=2</annotation></semantics></math>"
+    page = Page(f"<p>Let {formula} hold.</p>")
+    assert page.text(np.ones(len(page.parent), bool)) == "Let x=2 hold."
+
+
 def test_page_texts(spark):
     trees = train_trees(spark, 1500)
     right = total = 0
