@@ -279,21 +279,25 @@ def _dense_coordinates(series: DataFrame, threshold: float = 0.95) -> list[str]:
 
 def impute_knn(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Every missing indicator cell of the keyed panel filled from its five
-    nearest rows (inverse-distance weighted), one row per filled cell."""
+    nearest rows (inverse-distance weighted), one row per filled cell.  Sparse
+    columns are filled too, but don't count for distances; a column without
+    any value has nothing to fill from."""
     from ledgerlens.operators.imputation import knn_fill
 
     series = keyed_series(read_panel(spark, tables_dir))
     coords = _dense_coordinates(series)
-    filled = knn_fill(series, series, [ENTITY, PERIOD], SEQ, coords, k=k)
+    filled = knn_fill(series, series, [ENTITY, PERIOD], SEQ, indicator_columns(series), k=k, coordinates=coords)
+    filled = filled.where("value IS NOT NULL")
     return filled.select(ENTITY, F.col(PERIOD).cast("int").alias(PERIOD), "column_name", "value")
 
 
 def impute_iterative(spark: SparkSession, tables_dir: str, max_rounds: int = 10) -> DataFrame:
     """Every missing indicator cell of the keyed panel filled by rounds of
-    least squares on the other indicators, one row per filled cell."""
+    least squares on the other indicators, one row per filled cell.  Sparse
+    columns are filled too, but don't predict others."""
     from ledgerlens.operators.imputation import iterative_fill
 
     series = keyed_series(read_panel(spark, tables_dir))
     coords = _dense_coordinates(series)
-    filled = iterative_fill(series, [ENTITY, PERIOD], coords, max_rounds=max_rounds)
+    filled = iterative_fill(series, [ENTITY, PERIOD], indicator_columns(series), max_rounds=max_rounds, predictors=coords)
     return filled.select(ENTITY, F.col(PERIOD).cast("int").alias(PERIOD), "column_name", "value", "rounds")

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from ledgerlens.operators.imputation import iterative_fill, knn_fill
+from ledgerlens.plans.panel_queries import impute_iterative, impute_knn
 
 COLS = ["a", "b", "c"]
 
@@ -110,3 +111,22 @@ def test_iterative_fill_recovers_linear_relation(spark):
     inside = (truth >= lo) & (truth <= hi)
     assert np.abs(filled[inside] - truth[inside]).max() < 0.1
     assert ((filled >= lo - 1e-9) & (filled <= hi + 1e-9)).all()
+
+
+def test_fills_leave_no_cell_of_a_sparse_column_missing(spark, tmp_path):
+    # di02 has one value in 40 rows, di03 has none to fill from.
+    rows = [(i, f"E{i:02d}", 2000, float(i), 2.0 * i if i % 4 else None, 7.0 if i == 3 else None, None) for i in range(40)]
+    panel = spark.createDataFrame(rows, "row_seq long, iso3 string, year int, di01 double, dm01 double, di02 double, di03 double")
+    panel.write.parquet(f"{tmp_path}/indicator_panel.parquet")
+    missing = {(r[1], "di02") for r in rows if r[5] is None} | {(r[1], "dm01") for r in rows if r[4] is None}
+    for fill in (impute_knn, impute_iterative):
+        got = {(r["iso3"], r["column_name"]): r["value"] for r in fill(spark, str(tmp_path)).collect()}
+        assert set(got) == missing
+        assert all(value == pytest.approx(7.0) for (_, name), value in got.items() if name == "di02")
+
+
+def test_coordinates_alone_decide_who_is_near(spark):
+    pdf = pd.DataFrame({"key": ["q", "d1", "d2"], "seq": [0, 1, 2], "a": [0.0, 1.0, 2.0], "b": [np.nan, 10.0, 20.0], "c": [5.0, 50.0, 5.0]})
+    df = _frame(spark, pdf)
+    got = knn_fill(df, df, ["key"], "seq", COLS, k=1, coordinates=["a"]).collect()
+    assert [(r["key"], r["column_name"], r["value"]) for r in got] == [("q", "b", 10.0)]
