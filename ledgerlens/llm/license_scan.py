@@ -28,29 +28,81 @@ BAND = 4
 #: Share of a template's words that a report needs.
 COVERAGE = 0.75
 
-#: Notices by which works state their licence.
+_DISCLAIMER = (
+    " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT"
+    " LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT"
+    " HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT"
+    " LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY"
+    " THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF"
+    " THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = (
+    f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the"
+    " documentation and/or other materials provided with the distribution."
+)
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"
+    " files (the \"Software\"), to deal in the Software without restriction"
+)
+_FREE = "is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+
+#: Notices by which works state their licence, and whole texts of short licences.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "Apache-2.0 header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the"
         " License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
     ),
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC": "Licensed under CC BY-NC 4.0",
-    "CC-BY-SA": "Licensed under CC BY-SA 4.0",
-    "GPL": "This work is licensed under the GNU General Public License, version 3",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-        " published by the Free Software Foundation"
+    "BSD": _BSD,
+    "BSD-2-Clause text": _BSD_2 + _DISCLAIMER,
+    "BSD-3-Clause text": (
+        f"{_BSD_2} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+        f" derived from this software without specific prior written permission.{_DISCLAIMER}"
     ),
+    "CC0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    "CC0 short": "Licensed under CC0 1.0 Universal",
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"
+        " the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL"
+        " WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE"
+        " LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,"
+        " WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS"
+        " SOFTWARE."
+    ),
+    "ISC": "Released under the ISC License",
     "MIT": "Released under the MIT License",
-    "MIT permission": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation"
-        " files (the \"Software\"), to deal in the Software without restriction"
+    "MIT permission": _MIT,
+    "MIT text": (
+        f"{_MIT}, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
+        " Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright"
+        " notice and this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED \"AS"
+        " IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A"
+        " PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER"
+        " LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER"
+        " DEALINGS IN THE SOFTWARE."
     ),
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+for _name, _kind, _work in (("GPL", "", "program"), ("AGPL", "Affero ", "program"), ("LGPL", "Lesser ", "library")):
+    TEMPLATES[_name] = f"This work is licensed under the GNU {_kind}General Public License, version 3"
+    TEMPLATES[f"{_name} header"] = f"This {_work} {_FREE.format(_kind)}"
+for _name, _kind in {
+    "BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial", "BY-NC-SA": "-NonCommercial-ShareAlike",
+    "BY-NC-ND": "-NonCommercial-NoDerivatives",
+}.items():
+    TEMPLATES[f"CC-{_name}"] = f"This work is licensed under a Creative Commons Attribution{_kind} 4.0 International License"
+    TEMPLATES[f"CC-{_name} short"] = f"Licensed under CC {_name} 4.0"
+
+#: Words that tell licences with like notices apart.
+MARKS = [
+    re.compile(rb"\b(?:%s)\b" % words)
+    for words in (
+        rb"nc|non ?commercial", rb"nd|no ?deriv\w*", rb"sa|share ?alike", rb"affero", rb"(?:lesser|library) general", rb"mit license", rb"isc license", rb"cc0",
+        rb"apache license (?:version |v )?2", rb"mozilla public license (?:version |v )?2", rb"neither the names? of",
+    )
+]
 
 #: ASCII letters become small, other ASCII signs but digits become spaces.
 _PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(256))
@@ -61,6 +113,12 @@ def plain(text: str) -> bytes:
     return text.encode().translate(_PLAIN)
 
 
+def marks(words: list[bytes]) -> list[bool]:
+    """Which of ``MARKS`` a notice has."""
+    text = b" ".join(words)
+    return [bool(mark.search(text)) for mark in MARKS]
+
+
 def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of a word sequence and the positions of their runs."""
     runs = ngram_hashes(words, RUN)
@@ -98,6 +156,7 @@ class Templates:
 
     def __init__(self, texts: dict[str, str]):
         self.words = {name: plain(text).split() for name, text in texts.items()}
+        self.marks = {name: marks(words) for name, words in self.words.items()}
         self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
         hashes = WordHashes()
         for name, words in self.words.items():
@@ -108,7 +167,8 @@ class Templates:
 
     def matches(self, data: bytes, hits: list[tuple[int, int]], coverage: float) -> list[tuple[str, float, int, int]]:
         """Matches in a plain text from hits (fingerprint, position): name,
-        coverage and span in bytes. Of overlapping matches the one with most
+        coverage and span in bytes. A match has the marks of its template, and
+        no others in the place of words that it lacks. Of overlapping matches the one with most
         matched words stays."""
         spans = [m.span() for m in _WORD.finditer(data)]
         words = [data[a:b] for a, b in spans]
@@ -120,7 +180,8 @@ class Templates:
                 seen.add((name, (at - place) // BAND))
                 matched, first, last = align(self.words[name], words, at - place)
                 share = matched / len(self.words[name])
-                if share >= coverage:
+                lacking = min(BAND, len(self.words[name]) - matched)
+                if share >= coverage and marks(words[max(0, first - lacking) : last + lacking]) == self.marks[name]:
                     found.append((matched, share, name, first, last))
         result, taken = [], []
         for _, share, name, first, last in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):

@@ -13,7 +13,7 @@ import pytest
 from ledgerlens.llm.backoff_scores import BACKOFF, backoff_scores
 from ledgerlens.llm.dom import Page, decode as decode_tree
 from ledgerlens.llm.html_extraction import _LabelledPage, extract, train as train_trees
-from ledgerlens.llm.license_scan import scan
+from ledgerlens.llm.license_scan import TEMPLATES, scan
 from ledgerlens.llm.page_layouts import labelled_page
 from ledgerlens.llm.quality_classifier import keep_accepted, score, train
 from ledgerlens.llm.source_mixing import mixing_rates, repeat_to_weights
@@ -96,6 +96,24 @@ def test_license_notices_and_their_spans(spark):
     assert scan(documents(spark, [])).count() == 0
 
 
+def test_like_notices_get_their_own_licence(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by"
+    cases = {
+        "Licensed under CC BY 4.0": "CC-BY short",
+        "Licensed under CC BY-ND 4.0": "CC-BY-ND short",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA short",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA",
+        free.format("Affero"): "AGPL header",
+        free.format("Lesser"): "LGPL header",
+        "Licensed under the Apache License, Version 1.1": None,
+    } | {text: name for name, text in TEMPLATES.items()}
+    texts = list(cases)
+    got = {i: [] for i in range(len(texts))}
+    for r in scan(documents(spark, {i: f"Some words before. {t}. And some after." for i, t in enumerate(texts)})).collect():
+        got[r["doc_id"]].append(r["license"])
+    assert {texts[i]: names for i, names in got.items()} == {text: [name] if name else [] for text, name in cases.items()}
+
+
 def test_decoded_trees_have_no_kept_node_below_a_dropped_one():
     rng = np.random.default_rng(1)
     for _ in range(50):
