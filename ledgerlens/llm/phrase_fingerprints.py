@@ -44,10 +44,15 @@ def cuts(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Where blocks start. ``first`` marks the first symbol of each text.
 
     A block starts at a peak of the labels. In runs of equal symbols, which
-    have no peaks, only the run's ends are cut."""
-    labels = _labels(_labels(symbols))
-    rising = np.concatenate([[True], labels[1:] > labels[:-1]])
-    falling = np.concatenate([labels[1:] <= labels[:-1], [True]])
+    have no peaks, only the run's ends are cut. A text's first label is 0 and
+    its last symbol counts as an end, so that texts before and after it have
+    no effect."""
+    labels = symbols
+    for _ in range(2):
+        labels = _labels(labels)
+        labels[first] = 0
+    rising = np.concatenate([[True], labels[1:] > labels[:-1]]) | first
+    falling = np.concatenate([(labels[1:] <= labels[:-1]) | first[1:], [True]])
     start = rising & falling
     start[1:] &= ~start[:-1]
     return start | first
