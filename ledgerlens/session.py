@@ -1,9 +1,9 @@
 """Session helpers: a local session for tests and shared storage for jobs.
 
-Jobs that write tables or checkpoints put them under the shared folder the
+Jobs that write tables, models or run logs put them under the shared folder the
 cluster names in ``spark.checkpoint.dir`` (or ``spark.ledgerlens.warehouse``
-when set).  Only a local-mode session without that setting gets a fresh
-temporary folder of its own.
+when set), where later applications find them again.  Only a local-mode session
+without either setting gets a fresh temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -65,11 +65,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Shared root for tables written by jobs."""
+    """Shared root for tables written by jobs, the same for every application
+    with the same settings.  (Spark's own checkpoint folder is a new one for
+    each application, so the setting counts, not that folder.)"""
     configured = _conf(spark, WAREHOUSE_CONF)
     if configured:
         return configured.rstrip("/")
-    root = ensure_checkpoint_dir(spark).rstrip("/")
+    root = (_conf(spark, CHECKPOINT_CONF) or ensure_checkpoint_dir(spark)).rstrip("/")
     return f"{root}/ledgerlens-warehouse"
 
 

@@ -6,6 +6,8 @@ folder as an argument; nothing here knows where data lives.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,6 +25,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.Struct
     return reader.parquet(table_path(tables_dir, name))
 
 
+def tables_fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """Identity of input tables (paths, sizes, modification times)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        fs = path.getFileSystem(conf)
+        size, changed = fs.getContentSummary(path).getLength(), fs.getFileStatus(path).getModificationTime()
+        parts.append(f"{path.toString()}:{size}:{changed}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
 def _fields(spec: list[tuple[str, T.DataType, bool]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, nullable) for n, t, nullable in spec])
 

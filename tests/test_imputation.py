@@ -65,7 +65,7 @@ def test_knn_fill_matches_direct_computation(spark):
                           "c": [np.nan, np.nan, 1.5]})
     pdf = pd.concat([pdf, extra], ignore_index=True)
     df = _frame(spark, pdf)
-    got = knn_fill(df, df, ["key"], "seq", COLS, k=5, block_rows=8).toPandas()
+    got = knn_fill(df, df, ["key"], "seq", COLS, k=5, tile_rows=8).toPandas()
     expected = brute_knn(pdf, COLS)
     assert len(got) == len(expected)
     for r in got.itertuples():
