@@ -109,8 +109,3 @@ def income_label(c: str | Column) -> Column:
     for raw, std in mapping.items():
         out = F.when(c == raw, F.lit(std)).otherwise(out)
     return out
-
-
-def decimal_sum(c: str | Column, precision: int = 25, scale: int = 2) -> Column:
-    """Exact decimal sum cast to a fixed output type."""
-    return F.sum(col_of(c)).cast(f"decimal({precision},{scale})")

@@ -76,27 +76,11 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     return F.when(F.regr_count(y, x) >= 2, r)
 
 
-def normal_cdf(z: Column) -> Column:
-    """Standard normal distribution function as a column expression.
+def log_normal_cdf(z: Column) -> Column:
+    """ln Phi(z), accurate in the far lower tail.
 
     Uses the complementary error function with the Numerical Recipes
-    Chebyshev fit (fractional error below 1.2e-7), evaluated in the tail
-    that keeps the logarithm of either side accurate."""
-    x = F.abs(z) / math.sqrt(2.0)
-    t = 1.0 / (1.0 + 0.5 * x)
-    poly = (
-        -x * x
-        - 1.26551223
-        + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (-0.18628806
-        + t * (0.27886807 + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277))))))))
-    )
-    erfc = t * F.exp(poly)
-    upper_tail = 0.5 * erfc
-    return F.when(z >= 0, 1.0 - upper_tail).otherwise(upper_tail)
-
-
-def log_normal_cdf(z: Column) -> Column:
-    """ln Phi(z), accurate in the far lower tail."""
+    Chebyshev fit (fractional error below 1.2e-7)."""
     x = F.abs(z) / math.sqrt(2.0)
     t = 1.0 / (1.0 + 0.5 * x)
     poly = (

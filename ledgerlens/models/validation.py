@@ -19,8 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.stats import log_normal_cdf, pearson, population_kurtosis, population_skewness, quantiles
+from ledgerlens.functions.stats import log_normal_cdf, pearson, population_kurtosis, population_skewness
 from ledgerlens.operators.cleaning import attach_one_row
+from ledgerlens.operators.quantiles import quantile_table
 from ledgerlens.operators.ranking import ordinal_rank
 
 
@@ -101,9 +102,9 @@ def residual_autocorrelation(pred: DataFrame, entity: str, period: str, limit: f
     )
 
 
-def residual_outliers(pred: DataFrame, approx: bool = False) -> DataFrame:
+def residual_outliers(pred: DataFrame) -> DataFrame:
     res = residuals(pred)
-    q = res.groupBy("model").agg(quantiles("residual", [0.25, 0.75], approx).alias("q"))
+    q = quantile_table(res, "model", "residual", [0.25, 0.75])
     q = q.select("model", (F.col("q")[0] - 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("lower"),
                  (F.col("q")[1] + 1.5 * (F.col("q")[1] - F.col("q")[0])).alias("upper"))
     j = res.join(F.broadcast(q), on="model")

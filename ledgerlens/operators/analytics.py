@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.stats import pearson, quantiles
+from ledgerlens.functions.stats import pearson
 from ledgerlens.operators.cleaning import attach_one_row
+from ledgerlens.operators.quantiles import quantile_table
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str = "indicator",
@@ -112,7 +113,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per non-NULL group: n, quartiles, whiskers and the count of values
     outside the 1.5 IQR fences."""
     vals = df.select(group, F.col(value).alias("v")).where(F.col(group).isNotNull() & F.col("v").isNotNull())
-    stats = vals.groupBy(group).agg(quantiles("v", [0.25, 0.5, 0.75]).alias("q"))
+    stats = quantile_table(vals, group, "v", [0.25, 0.5, 0.75])
     stats = stats.select(
         group, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))

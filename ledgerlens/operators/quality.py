@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ledgerlens.functions.columns import clean_double, missing
 from ledgerlens.functions.stats import pandas_kurtosis, pandas_skewness, quantiles
 from ledgerlens.operators.cleaning import attach_one_row, dedupe_keys, keep_covered_entities, missing_shares
+from ledgerlens.operators.quantiles import column_quantiles, one_row
 from ledgerlens.taxonomy import DECLARED_PER_DIMENSION, DIMENSIONS, SECTORS, indicator_columns
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -208,6 +209,13 @@ def period_completeness(df: DataFrame, period: str = "year", edge: int = 5) -> D
 def iqr_fences(df: DataFrame, columns: Sequence[str], min_values: int = 10, approx: bool = False) -> DataFrame:
     """One row: for each column, ``{c}__lo`` and ``{c}__hi`` fences (NULL when
     the column has fewer than ``min_values`` values)."""
+    if not approx:
+        found, counts = column_quantiles(df, columns, [0.25, 0.75]), df.agg(*[F.count(clean_double(c)).alias(c) for c in columns]).first()
+        values = {}
+        for c in columns:
+            (low, high), known = found[c], counts[c] >= max(min_values, 1)
+            values |= {f"{c}__lo": low - 1.5 * (high - low) if known else None, f"{c}__hi": high + 1.5 * (high - low) if known else None}
+        return one_row(df, values)
     aggs = []
     for c in columns:
         q = quantiles(c, [0.25, 0.75], approx)
@@ -256,17 +264,20 @@ def summary_statistics(df: DataFrame, columns: Sequence[str], approx: bool = Fal
         "column_name", clean_double("value").alias("value")
     )
     v = F.col("value")
-    q = quantiles(v, [0.25, 0.5, 0.75], approx)
     agg = long.groupBy("column_name").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("q"),
         F.max(v).alias("max"),
         pandas_skewness(v).alias("skewness"),
         pandas_kurtosis(v).alias("kurtosis"),
+        *([quantiles(v, [0.25, 0.5, 0.75], approx).alias("q")] if approx else []),
     )
+    if not approx:
+        found = column_quantiles(df, columns, [0.25, 0.5, 0.75])
+        table = df.sparkSession.createDataFrame(list(found.items()), "column_name string, q array<double>")
+        agg = agg.join(F.broadcast(table), "column_name")  # one row per column
     return agg.select(
         "column_name",
         "count",
@@ -282,19 +293,6 @@ def summary_statistics(df: DataFrame, columns: Sequence[str], approx: bool = Fal
     )
 
 
-def clean_panel(
-    df: DataFrame, threshold: float = 0.95, min_periods: int = 5, entity: str = "iso3", period: str = "year",
-    order_col: str = "row_seq",
-) -> tuple[DataFrame, list[str]]:
-    """The cleaning stage: drop sparse columns, keep covered entities, keep the
-    first row per key.  Returns the cleaned frame and the dropped columns."""
-    from ledgerlens.operators.cleaning import drop_sparse_columns
-
-    kept, dropped = drop_sparse_columns(df, threshold)
-    covered = keep_covered_entities(kept, entity, period, min_periods)
-    return dedupe_keys(covered, entity, period, order_col), dropped
-
-
 def cleaning_audit(
     df: DataFrame, threshold: float = 0.95, min_periods: int = 5, entity: str = "iso3", period: str = "year",
     order_col: str = "row_seq",

@@ -1,7 +1,7 @@
 """Clipping, scaling, simple imputation and label encoding.
 
 Every fitted step is split into a ``*_stats`` function, which computes a
-one-row statistics frame in a single aggregate, and an ``apply_*`` function,
+one-row statistics frame, and an ``apply_*`` function,
 which attaches that row to the data and rewrites the columns.  The statistics
 can be fitted on training rows and applied to any other rows, and saved as
 Parquet next to a model.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import clean_double
 from ledgerlens.functions.stats import quantile, quantiles
 from ledgerlens.operators.cleaning import attach_one_row
+from ledgerlens.operators.quantiles import column_quantiles, one_row
 
 
 def _drop_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
@@ -25,6 +26,9 @@ def _drop_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
 
 def winsorize_stats(df: DataFrame, columns: Sequence[str], lower: float = 0.001, upper: float = 0.999,
                     approx: bool = False) -> DataFrame:
+    if not approx:
+        found = column_quantiles(df, columns, [lower, upper])
+        return one_row(df, {f"{c}__{end}": q for c in columns for end, q in zip(("lo", "hi"), found[c])})
     aggs = []
     for c in columns:
         q = quantiles(clean_double(c), [lower, upper], approx)
@@ -46,6 +50,13 @@ def winsorize(df: DataFrame, columns: Sequence[str], lower: float = 0.001, upper
 
 
 def robust_stats(df: DataFrame, columns: Sequence[str], approx: bool = False) -> DataFrame:
+    if not approx:
+        found = column_quantiles(df, columns, [0.25, 0.5, 0.75])
+        values = {}
+        for c in columns:
+            low, middle, high = found[c]
+            values |= {f"{c}__center": middle, f"{c}__scale": None if low is None else (high - low) or 1.0}
+        return one_row(df, values)
     aggs = []
     for c in columns:
         q = quantiles(c, [0.25, 0.5, 0.75], approx)
@@ -86,6 +97,9 @@ def scale(df: DataFrame, columns: Sequence[str], method: str = "robust") -> Data
 
 def median_stats(df: DataFrame, columns: Sequence[str], empty_value: float = 0.0, approx: bool = False) -> DataFrame:
     """Median of each column's non-missing values; ``empty_value`` when none."""
+    if not approx:
+        medians = column_quantiles(df, columns, [0.5])
+        return one_row(df, {f"{c}__fill": empty_value if medians[c][0] is None else medians[c][0] for c in columns})
     return df.agg(
         *[F.coalesce(quantile(clean_double(c), 0.5, approx), F.lit(empty_value)).alias(f"{c}__fill") for c in columns]
     )
