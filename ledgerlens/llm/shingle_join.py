@@ -326,7 +326,7 @@ def cluster_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int)
 
     ``clusters`` has node and root. A large cluster is searched in blocks that
     all hold its root text. Texts that this leaves apart from the root are
-    then searched against every block of their cluster."""
+    then searched against all texts of their cluster that are of like size."""
     members = clusters.select(F.col("node").alias("doc_id"), "root").union(
         clusters.select(F.col("root").alias("doc_id"), "root").distinct()
     )
@@ -346,18 +346,25 @@ def cluster_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int)
     )
     main = state.where("doc_id = root").select("root", F.col("known").alias("main"))
     state = stored(state.join(main, "root").withColumn("apart", F.col("known") != F.col("main")), "apart")
-    apart = state.where("apart").groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("rests"))
-    if apart.isEmpty():
+    if state.where("apart").isEmpty():
         return links
-    rows = sets.select("doc_id", "root", "shingles").join(state.join(apart, "root").drop("main"), ["doc_id", "root"])
-    rests = F.sequence(F.lit(0), F.col("rests") - 1)
+    # Similar sets are in the same or in neighbouring classes of size. Each set
+    # joins the group of its class and the next, and that of the class before.
+    step = F.floor(F.log(F.length("shingles") / 8) / float(np.log(1.01 * 100 / percent)))
+    placed = state.join(sets.select("doc_id", "root", step.alias("step")), ["doc_id", "root"])
+    placed = placed.select("doc_id", "root", "known", "apart", F.explode(F.array("step", F.col("step") - 1)).alias("step"))
+    counts = [F.ceil(F.count(c) / BLOCK).cast("int").alias(name) for c, name in ((F.lit(1), "blocks"), (F.when(F.col("apart"), 1), "rests"))]
+    placed = placed.join(placed.groupBy("root", "step").agg(*counts).where("rests > 0"), ["root", "step"])
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     rest = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rests"))
-    columns = ["root", "doc_id", "known", "shingles"]
-    as_block = rows.select(*columns, F.explode(F.transform(rests, lambda r: r * F.col("blocks") + block)).alias("tile"))
-    as_rest = rows.where("apart").select(*columns, F.explode(F.transform(every, lambda b: rest * F.col("blocks") + b)).alias("tile"))
-    more = _search(as_block.union(as_rest), percent)
-    return links.union(stored(more, "links"))
+    as_block = F.transform(F.sequence(F.lit(0), F.col("rests") - 1), lambda r: r * F.col("blocks") + block)
+    as_rest = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: rest * F.col("blocks") + b)
+    alone = F.array(F.lit(0).cast("long"))  # one block holds the whole group
+    within = F.when(F.col("blocks") == 1, alone).when(F.col("apart"), F.array_union(as_block, as_rest)).otherwise(as_block)
+    tiles = placed.select("doc_id", "root", "known", F.explode(within).alias("tile"), "step")
+    tiles = tiles.groupBy("doc_id", "root", "known").agg(F.collect_list(F.col("step") * (1 << 40) + F.col("tile")).alias("tiles"))
+    rows = sets.select("doc_id", "root", "shingles").join(tiles, ["doc_id", "root"]).withColumn("tile", F.explode("tiles"))
+    return links.union(stored(_search(rows, percent), "links"))
 
 
 def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
