@@ -53,8 +53,8 @@ def _sets(batch: pa.RecordBatch, column: int, size: int, hashes: WordHashes) ->
             yield shingles(words[a:b], size)
 
 
-def part_keys(values: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, at least one of which every similar set shares.
+def part_keys(values: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of a set, and how many of them every similar set shares at least.
 
     Similar sets of a known size differ in at most d values. Dealt to more
     than d parts by their hashes, they agree in a whole part. Sizes fall into
@@ -63,9 +63,9 @@ def part_keys(values: np.ndarray, percent: int) -> np.ndarray:
     set that fills only d parts or fewer also gets keys for another deal,
     until one fills more."""
     if not len(values):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     ratio = 1.01 * 100 / percent
-    own, keys = int(np.log(len(values)) / np.log(ratio)), []
+    own, keys, agreed = int(np.log(len(values)) / np.log(ratio)), [], len(values)
     for group in (own, own + 1):
         differ = 2 * (int(ratio ** (group + 1)) + 1) * (100 - percent) // (100 + percent)
         parts = differ + 1 + differ // 8
@@ -79,33 +79,37 @@ def part_keys(values: np.ndarray, percent: int) -> np.ndarray:
             keys.append(mixed(mixed(np.add.reduceat(hashed[order], starts)) + label))
             if len(starts) > differ:
                 break
-    return np.concatenate(keys).view(np.int64)
+        # A similar set may have stopped at an earlier deal, with one common part.
+        agreed = min(agreed, 1 if deal else len(starts) - differ)
+    return np.concatenate(keys).view(np.int64), agreed
 
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: doc_id, n_shingles, set_key (equal for equal sets, null for
-    empty ones), profile (its shingles counted by hash) and parts, the keys of
-    which linked sets share one."""
+    empty ones), profile (its shingles counted by hash), agreed and parts, the
+    keys of which linked sets share ``agreed`` or more."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            counts, keys, profiles, parts = [], [], [], []
+            counts, keys, profiles, agreed, parts = [], [], [], [], []
             for one in _sets(batch, 1, size, hashes):
                 counts.append(len(one))
                 keys.append(xxhash.xxh3_128_digest(one.tobytes()) if len(one) else None)
                 profile = np.bincount((one >> np.uint64(58)).astype(np.int64), minlength=PROFILE)
                 profiles.append(np.minimum(profile, 65535).astype(np.uint16).tobytes())
-                parts.append(part_keys(one, percent))
+                own, common = part_keys(one, percent)
+                parts.append(own)
+                agreed.append(common)
             lists = pa.ListArray.from_arrays(
                 pa.array(offsets_of(np.array([len(k) for k in parts], np.int64)).astype(np.int32)),
                 pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64)),
             )
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(profiles, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "profile", "parts"])
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(profiles, pa.binary()), pa.array(agreed, pa.int64()), lists]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "profile", "agreed", "parts"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, profile binary, parts array<long>"
+        run, "doc_id long, n_shingles long, set_key binary, profile binary, agreed long, parts array<long>"
     )
 
 
@@ -129,6 +133,21 @@ def _groups_of_parts(rows: DataFrame) -> DataFrame:
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "part long, doc_id long")
 
 
+def _telling(shared: DataFrame, rows: DataFrame) -> DataFrame:
+    """``shared`` (part, doc_id) with each text's profile, without the parts
+    that tell nothing.
+
+    More than ``COMPARED`` texts may share a part because it holds a single
+    shingle of a common passage. A text with fewer such crowded parts than it
+    shares with any similar text meets all those in its other parts, and needs
+    the crowded ones no more. Only texts made of crowded parts keep them."""
+    crowded = shared.groupBy("part").count().where(F.col("count") > COMPARED).select("part", F.lit(True).alias("crowded"))
+    marked = shared.join(crowded, "part", "left")
+    busy = marked.where("crowded").groupBy("doc_id").agg(F.count(F.lit(1)).alias("busy"))
+    texts = rows.select("doc_id", "profile", "agreed").join(busy, "doc_id", "left")
+    return marked.join(texts, "doc_id").where("crowded IS NULL OR busy >= agreed").select("part", "doc_id", "profile")
+
+
 def _alike(shared: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect all texts which share a part and whose
     profiles differ by no more than similar sets can. Rows: part, doc_id,
@@ -385,13 +404,12 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
     sets = stored(sets, "sets")
     first = rows.join(sets.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
     shared = stored(_groups_of_parts(first.select(F.explode("parts").alias("part"), "doc_id")), "parts")
-    profiles = rows.select("doc_id", "profile")
-    clusters = components(_alike(shared.join(profiles, "doc_id"), percent))
+    clusters = components(_alike(_telling(shared, rows), percent))
     found = components(cluster_links(docs, clusters, size, percent))
     named = sets.join(found, F.col("first_id") == F.col("node"), "left").where("copies > 1 OR root IS NOT NULL")
     classes = named.select("set_key", F.coalesce("root", "first_id").alias("component_id"))
     return (
-        rows.drop("parts")
+        rows.drop("parts", "agreed")
         .join(classes, "set_key", "left")
         .select(
             "doc_id",

@@ -89,8 +89,9 @@ def near_copies() -> dict[int, str]:
 
 def test_near_copies_equal_brute_force(spark, monkeypatch):
     rows = near_copies() | {2000: None, 2001: "", 2002: " ", 2003: "Xa", 2004: "xA"}
-    for size, percent, block in ((3, 90, 1000), (5, 80, 1000), (3, 80, 4)):
+    for size, percent, block, compared in ((3, 90, 1000, 400), (5, 80, 1000, 6), (3, 80, 4, 15)):
         monkeypatch.setattr(shingle_join, "BLOCK", block)  # small blocks split every family
+        monkeypatch.setattr(shingle_join, "COMPARED", compared)  # the passage, or every family, crowds its parts
         got = near_duplicate_classes(documents(spark, rows), size, percent).collect()
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_classes(rows.items(), size, percent)
 
@@ -110,7 +111,8 @@ def test_similar_sets_share_a_part():
         drop = int(size * (100 - percent) / 100)
         other = np.unique(base)[drop:]
         if len(other):
-            assert np.isin(shingle_join.part_keys(np.unique(base), percent), shingle_join.part_keys(other, percent)).any()
+            (keys, agreed), (others, also) = (shingle_join.part_keys(v, percent) for v in (np.unique(base), other))
+            assert np.isin(keys, others).sum() >= max(agreed, also, 1)
 
 
 def test_components_of_chains_and_stars(spark):
