@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -24,26 +25,43 @@ HEADED = frozenset("base basefont bgsound link meta noframes noscript script sty
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _HOLDERS = frozenset("ul ol dl table tbody thead tfoot div section article aside nav form body blockquote".split())
 
-#: Tags, and beginnings of class, id and role words, that tell parts of a page.
+SENTENCE_END = re.compile(r"\w[.!?\u3002](?:\s|$)")
+
+#: Tags, and whole words of class, id and role values, that tell parts of a page.
 TAG_GROUPS = [
     {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "dl"}, {"li", "dt", "dd"}, {"table", "tbody", "tr", "td", "th"},
-    {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset"}, {"article", "main"}, {"dialog"}, {"figure", "figcaption"},
+    {"article", "main"}, {"figure", "figcaption"}, {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset"}, {"dialog"},
 ]
 WORD_GROUPS = [
-    re.compile(rf"\b(?:{words})", re.I)
+    set(words.split())
     for words in (
-        r"nav|menu|breadcrumb|pagination|pager|toolbar|skip|tabs?\b",
-        r"header|masthead|topbar|logo|brand|site-?title",
-        r"foot|copyright|colophon|legal|bottom",
-        r"side|aside|widget|rail|complementary|blogroll",
-        r"cookie|consent|gdpr|notice|alert|popup|modal|overlay|toast|notification|privacy|disclaimer|paywall",
-        r"ads?\b|ad-|adv|adsense|adslot|sponsor|promo|banner|commercial|outbrain|taboola",
-        r"form|search|login|signup|sign-up|subscri|newsletter|contact|register",
-        r"comment|disqus|repl(?:y|ies)|respond|discussion|responses|reader|feedback|guestbook",
-        r"share|social|related|recommend|popular|trending|more-|read-?next|tags?\b|author-?bio",
-        r"article|content|main|post\b|post-|entry|story|body|text|prose",
+        "article articlebody content main post entry story body text prose artikel inhalt beitrag contenu contenido",
+        "nav navbar navigation menu breadcrumb pagination pager toolbar skip tab",
+        "header masthead topbar logo brand branding kopfzeile",
+        "foot footer copyright colophon legal bottom impressum",
+        "side sidebar aside widget rail complementary blogroll secondary seitenleiste",
+        "cookie consent gdpr notice alert popup modal overlay toast notification privacy disclaimer paywall hinweis",
+        "ad advert advertisement adsbygoogle adsense adslot sponsor sponsored promo banner commercial outbrain taboola werbung anzeige publicite",
+        "form search login signup subscribe newsletter contact register suche",
+        "comment commentlist disqus reply replie respond discussion response feedback guestbook kommentar kommentare commentaire comentario",
+        "share sharing social related recommend recommended popular trending more tag bio",
     )
 ]
+#: Places of the groups that name the article, and first place of those that name other parts.
+_ARTICLE_TAG, _OTHER_TAGS, _ARTICLE_WORD = 5, 7, len(TAG_GROUPS)
+_GROUPS = len(TAG_GROUPS) + len(WORD_GROUPS)
+_NAMED = 1 << _ARTICLE_TAG | 1 << _ARTICLE_WORD
+_OTHERS = sum(1 << place for place in range(_OTHER_TAGS, _GROUPS) if place != _ARTICLE_WORD)
+
+
+@lru_cache(1 << 14)
+def _groups(tag: str, words: str) -> int:
+    """Bits of the groups that an element's tag and attribute words belong to."""
+    found = {word.removesuffix("s") for word in re.findall(r"[^\W\d_]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", words).lower())}
+    found |= {word + "s" for word in found}
+    return sum(1 << place for place, group in enumerate(TAG_GROUPS) if tag in group) + sum(
+        1 << place for place, group in enumerate(WORD_GROUPS, len(TAG_GROUPS)) if not found.isdisjoint(group)
+    )
 
 
 class Page(HTMLParser):
@@ -99,7 +117,7 @@ class Page(HTMLParser):
         if tag not in INLINE or words:
             self.parent.append(node)
             self.tags.append(tag)
-            self.words.append(words.replace("_", "-"))
+            self.words.append(words)
             self.controls.append(0)
             node = len(self.parent) - 1
         self.open.append((tag, node))
@@ -124,7 +142,8 @@ class Page(HTMLParser):
 
     def features(self) -> np.ndarray:
         """One row per node: depth, text, links and elements of its subtree,
-        its place among its siblings, tags and attribute words."""
+        its place among its siblings, tags and attribute words, and whether
+        the page names its article at all."""
         size = len(self.parent)
         own = np.zeros((size, 6))  # characters, in links, sentence ends, nodes, controls, paragraphs
         begin = np.full(size, -1.0)
@@ -139,13 +158,13 @@ class Page(HTMLParser):
             own[node, 2] += text.count(". ") + text.count(", ") + text.rstrip().endswith(".")
         own[:, 3], own[:, 4], own[:, 5] = 1, self.controls, [t == "p" for t in self.tags]
         total, depth = own.copy(), np.zeros(size)
-        groups = np.array([[t in g for g in TAG_GROUPS] + [bool(w) and bool(g.search(w)) for g in WORD_GROUPS] for t, w in zip(self.tags, self.words)], float)
-        above = np.zeros_like(groups)
+        groups = [_groups(tag, words) for tag, words in zip(self.tags, self.words)]
+        above = [0] * size
         children: list[list[int]] = [[] for _ in range(size)]
         for node in range(1, size):
             up = self.parent[node]
             depth[node] = depth[up] + 1
-            above[node] = np.maximum(above[up], groups[up])
+            above[node] = above[up] | groups[up]
             children[up].append(node)
         for node in range(size - 1, 0, -1):
             up = self.parent[node]
@@ -154,16 +173,45 @@ class Page(HTMLParser):
                 begin[up] = begin[node]
         siblings = np.zeros((size, 4))
         for group in children:
-            chars = total[group, 0]
-            for i, node in enumerate(group):
-                siblings[node] = i, len(group) - i, chars[:i].sum(), chars[i + 1 :].sum()
+            if group:
+                chars = total[group, 0]
+                before, place = np.cumsum(chars) - chars, np.arange(len(group))
+                siblings[group] = np.column_stack([place, len(group) - place, before, chars.sum() - before - chars])
         chars, up = total[:, 0], np.array(self.parent)
         numbers = np.column_stack([
             depth, np.log1p(chars), np.log1p(own[:, 0]), total[:, 1] / (chars + 1), np.log1p(chars / total[:, 3]), np.log1p(total[:, 3]),
             total[:, 2] / (chars + 1) * 100, total[:, 4], np.log1p(total[:, 5]), chars / (chars[up] + 1), chars / (at + 1), begin / (at + 1),
             siblings[:, 0], siblings[:, 1], np.log1p(siblings[:, 2]), np.log1p(siblings[:, 3]),
+            np.full(size, float(any(bits & _NAMED for bits in groups))),
         ])
-        return np.hstack([numbers, groups, above])
+        bits = np.column_stack([groups, above])[:, :, None] >> np.arange(_GROUPS) & 1
+        return np.hstack([numbers, bits.reshape(size, -1)])
+
+    def prose(self) -> list[int]:
+        """The elements, from the root down, that lead to the most sentences
+        outside links and outside parts that are named as something other
+        than an article, and the elements that hold these sentences; none on
+        a page without such sentences."""
+        other = [False] * len(self.parent)
+        for node in range(1, len(other)):
+            bits = _groups(self.tags[node], self.words[node])
+            other[node] = other[self.parent[node]] or bool(bits & _OTHERS and not bits & _NAMED)
+        held: dict[int, int] = {}
+        for node, _, link, text in self.pieces:
+            if not link and not other[node] and SENTENCE_END.search(text):
+                held[node] = held.get(node, 0) + len(text)
+        if not held:
+            return []
+        under: dict[int, int] = {}
+        for node, length in held.items():
+            up = max(self.parent[node], 0)
+            under[up] = under.get(up, 0) + length
+        best = max(under, key=lambda node: (under[node], -node))
+        path = [node for node in held if max(self.parent[node], 0) == best]
+        while best > 0:
+            path.append(best)
+            best = self.parent[best]
+        return path
 
     def text(self, kept: np.ndarray) -> str:
         """Blocks of the kept nodes' text, one per line."""

@@ -17,13 +17,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlens.llm.dom import Page, decode
+from ledgerlens.llm.dom import SENTENCE_END, Page, decode
 from ledgerlens.llm.page_layouts import labelled_page
 from ledgerlens.llm.texts import extended, stored
 from ledgerlens.sources.tables import read_table
 
 #: Training pages, and rounds and depth of boosting.
-TRAINING_PAGES, ROUNDS, DEPTH = 3000, 20, 5
+TRAINING_PAGES, ROUNDS, DEPTH = 3000, 30, 5
 
 
 class Trees:
@@ -87,11 +87,19 @@ def train(spark: SparkSession, pages: int = TRAINING_PAGES) -> Trees:
 
 
 def main_text(html: str, trees: Trees) -> str:
-    """Blocks of the article, one per line; empty if there are none."""
+    """Blocks of the article, one per line; empty if there are none.
+
+    Where the trees would drop every sentence of a page, the largest run of
+    prose outside menus, notices and other named parts stays."""
     page = Page(html)
     if len(page.parent) == 1:
         return page.text(np.ones(1, bool))
-    return page.text(decode(page.parent, trees.probability(page.features())))
+    dropped = trees.probability(page.features())
+    text = page.text(decode(page.parent, dropped))
+    if not SENTENCE_END.search(text) and (prose := page.prose()):
+        dropped[prose] = 0
+        text = page.text(decode(page.parent, dropped))
+    return text
 
 
 def extract(pages: DataFrame, trees: Trees) -> DataFrame:

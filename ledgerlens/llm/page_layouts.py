@@ -2,12 +2,15 @@
 
 Pages are put together from an article and the parts that sites put around
 and into it. Every part that is not article text carries the attribute
-``data-drop``, from which the training rows take their labels.
+``data-drop``, from which the training rows take their labels. A third of the
+pages have neither telling tags nor telling names, as sites with generated or
+foreign class names do.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 #: Words of class and id attributes by part, and tags that parts may have.
 PARTS = {
@@ -40,7 +43,8 @@ def _prose(rng: random.Random, sentences: int) -> str:
 
 
 def _links(rng: random.Random) -> str:
-    items = "".join(f'<li><a href="/x">{_words(rng, rng.randint(1, 4))}</a></li>' for _ in range(rng.randint(2, 12)))
+    end = lambda: rng.choice(("",) * 9 + (".", "!", ", etc."))
+    items = "".join(f'<li><a href="/x">{_words(rng, rng.randint(1, 4))}{end()}</a></li>' for _ in range(rng.randint(2, 12)))
     return f"<ul>{items}</ul>"
 
 
@@ -66,11 +70,11 @@ def _part(rng: random.Random, part: str) -> str:
     return f"<{tag}{name} data-drop>{_filling(rng, part)}</{tag}>"
 
 
-def _article(rng: random.Random) -> str:
+def _article(rng: random.Random, least: int) -> str:
     blocks = [f"<h1>{_words(rng, rng.randint(1, 10))}</h1>"] if rng.random() < 0.85 else []
     if rng.random() < 0.2:
         blocks = [f"<header>{''.join(blocks)}<p>{_words(rng, 4)}</p></header>"]
-    for _ in range(rng.choice((1, 1, 2, 3, 5, 8, 14, 25))):
+    for _ in range(max(least, rng.choice((1, 1, 2, 3, 5, 8, 14, 25)))):
         kind = rng.random()
         if kind < 0.82:
             blocks.append(f"<p>{_prose(rng, rng.choice((1, 1, 2, 4, 8, 15)))}" + ("</p>" if rng.random() < 0.9 else ""))
@@ -93,6 +97,14 @@ def _article(rng: random.Random) -> str:
     return f"<{tag}{name}>{''.join(blocks)}</{tag}>"
 
 
+def _disguised(rng: random.Random, html: str) -> str:
+    """The page with plain elements only, whose names mean nothing or are left out."""
+    names: dict[str, str] = {}
+    bare = rng.random() < 0.5
+    html = re.sub(r"(</?)(?:article|aside|dialog|footer|header|main|nav|section)\b", r"\1div", html)
+    return re.sub(r' (?:class|id)="([^"]*)"', lambda m: "" if bare else f' class="{names.setdefault(m[1], "x" + _words(rng, 1))}"', html)
+
+
 def labelled_page(number: int) -> str:
     """The training page of a number; always the same one."""
     rng = random.Random(number)
@@ -100,11 +112,13 @@ def labelled_page(number: int) -> str:
     before = [_part(rng, p) for p in ("header", "menu", "notice", "advert", "form", "sidebar") if rng.random() < 0.35]
     after = [_part(rng, p) for p in ("comments", "related", "sidebar", "advert", "form", "notice", "footer") if rng.random() < 0.4]
     rng.shuffle(before)
-    article = _article(rng)
+    disguised = number % 3 == 0
+    article = _article(rng, 3 if disguised else 1)
     if rng.random() < 0.3:
         after.insert(0, _part(rng, rng.choice(parts)))
     for _ in range(rng.choice((0, 0, 1, 2))):
         inside = after.pop(0) if after and rng.random() < 0.5 else ""
         name = rng.choice(("wrapper", "container", "page", "row", "site", "layout"))
         article = f'<div class="{name}">{article}{inside}</div>'
-    return f"<html><head><title>{_words(rng, 3)}</title></head><body>{''.join(before)}{article}{''.join(after)}</body></html>"
+    html = f"<html><head><title>{_words(rng, 3)}</title></head><body>{''.join(before)}{article}{''.join(after)}</body></html>"
+    return _disguised(rng, html) if disguised else html

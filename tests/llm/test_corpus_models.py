@@ -12,7 +12,7 @@ import pytest
 
 from ledgerlens.llm.backoff_scores import BACKOFF, backoff_scores
 from ledgerlens.llm.dom import Page, decode as decode_tree
-from ledgerlens.llm.html_extraction import _LabelledPage, extract, train as train_trees
+from ledgerlens.llm.html_extraction import _LabelledPage, extract, main_text, train as train_trees
 from ledgerlens.llm.license_scan import TEMPLATES, scan
 from ledgerlens.llm.page_layouts import labelled_page
 from ledgerlens.llm.quality_classifier import keep_accepted, score, train
@@ -148,6 +148,22 @@ def test_page_texts(spark):
         right += int((kept == ~np.array(page.dropped)).sum())
         total += len(kept)
     assert right / total > 0.93
+    # Invented pages whose article has no telling tag or name, or a misleading one.
+    prose = "The harbour was rebuilt after the storm, and ships returned within a year. Traders came from both coasts to sell their goods."
+    menu, article = "<ul><li><a href='/'>Home</a><li><a href='/a'>News</a></ul>", f"<h1>Harbour</h1><p>{prose}</p>"
+    for html in (
+        f"<body><div><div>{menu}</div><div>{article}</div></div></body>",
+        f"<div>{menu}</div><div>{article}<p>{prose}</p></div><div>(c) 2020</div>",
+        f"<div class='kopf'>{menu}</div><div class='inhalt'>{article}</div><div class='kommentare'><div><b>Jo</b><p>Well said.</p></div></div>",
+        f"<nav>{menu}</nav><article class='advertising-report'>{article}</article><footer>2020</footer>",
+        f"<table><tr><td>{menu}</td><td>{article}</td></tr></table>",
+    ):
+        text = main_text(html, trees)
+        assert prose in text and not any(word in text for word in ("News", "said", "2020"))
+    assert main_text(f"<nav>{menu}</nav><div class='cookie-notice'><p>We use cookies. You can refuse.</p></div>", trees) == ""
+    many = main_text("<article>" + f"<p>{prose}</p>" * 20_000 + "</article>", trees)
+    assert many == "\n".join([prose] * 20_000)
+
     # An invented page with the parts that surround an article.
     html = (
         "<html><body><header class='site-header'><a href='/'>Home</a></header><nav><ul><li><a href='/a'>A</a><li><a href='/b'>B</a></ul></nav>"
