@@ -2,7 +2,8 @@
 
 The join is exact. Texts with equal shingle sets are represented by one of
 them. Each set is dealt to so many parts that two linked sets must agree in a
-whole one; texts that share a part form a cluster. Within a cluster, a search over
+whole one, and large ones in many. Texts that share as many parts as a link
+implies form clusters, by the parts they share. Within a cluster, a search over
 inverted lists finds texts with the required overlap: the short lists of a
 text are merged with a heap, which gives candidates, and its long lists are
 probed by binary search. Texts that are already connected need no search for
@@ -53,19 +54,20 @@ def _sets(batch: pa.RecordBatch, column: int, size: int, hashes: WordHashes) ->
             yield shingles(words[a:b], size)
 
 
-def part_keys(values: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set, at least one of which every similar set shares.
+def part_keys(values: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Keys of a set, and how many of them every similar set shares at least.
 
     Similar sets of a known size differ in at most d values. Dealt to more
     than d parts by their hashes, they agree in a whole part. Sizes fall into
     classes such that similar sets are in the same or in neighbouring ones; a
     set has keys for its own class and the next. Empty parts give no key: a
     set that fills only d parts or fewer also gets keys for another deal,
-    until one fills more."""
+    until one fills more. As each differing value spoils one part at most, a
+    set that fills f parts in its first deal shares f - d of them."""
     if not len(values):
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), 0
     ratio = 1.01 * 100 / percent
-    own, keys = int(np.log(len(values)) / np.log(ratio)), []
+    own, keys, least = int(np.log(len(values)) / np.log(ratio)), [], []
     for group in (own, own + 1):
         differ = 2 * (int(ratio ** (group + 1)) + 1) * (100 - percent) // (100 + percent)
         parts = differ + 1 + differ // 8
@@ -78,34 +80,37 @@ def part_keys(values: np.ndarray, percent: int) -> np.ndarray:
             label = part[starts] + np.uint64((group * 1000 + deal) << 32)
             keys.append(mixed(mixed(np.add.reduceat(hashed[order], starts)) + label))
             if len(starts) > differ:
+                least.append(len(starts) - differ if deal == 0 else 1)
                 break
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate(keys).view(np.int64), min(least, default=1)
 
 
 def signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per row: doc_id, n_shingles, set_key (equal for equal sets, null for
-    empty ones), profile (its shingles counted by hash) and parts, the keys of
-    which linked sets share one."""
+    empty ones), profile (its shingles counted by hash), parts, and least, the
+    number of parts that it shares with any linked set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            counts, keys, profiles, parts = [], [], [], []
+            counts, keys, profiles, parts, least = [], [], [], [], []
             for one in _sets(batch, 1, size, hashes):
                 counts.append(len(one))
                 keys.append(xxhash.xxh3_128_digest(one.tobytes()) if len(one) else None)
                 profile = np.bincount((one >> np.uint64(58)).astype(np.int64), minlength=PROFILE)
                 profiles.append(np.minimum(profile, 65535).astype(np.uint16).tobytes())
-                parts.append(part_keys(one, percent))
+                for column, value in zip((parts, least), part_keys(one, percent)):
+                    column.append(value)
             lists = pa.ListArray.from_arrays(
                 pa.array(offsets_of(np.array([len(k) for k in parts], np.int64)).astype(np.int32)),
                 pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64)),
             )
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(profiles, pa.binary()), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "profile", "parts"])
+            columns.append(pa.array(least, pa.int64()))
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_key", "profile", "parts", "least"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, profile binary, parts array<long>"
+        run, "doc_id long, n_shingles long, set_key binary, profile binary, parts array<long>, least long"
     )
 
 
@@ -129,6 +134,15 @@ def _groups_of_parts(rows: DataFrame) -> DataFrame:
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(run, "part long, doc_id long")
 
 
+def _often_shared(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows (part, doc_id, profile) of texts that share as many parts as links
+    imply. ``shared`` has the parts that several texts have, ``texts`` doc_id,
+    profile and least."""
+    counts = shared.groupBy("doc_id").agg(F.count(F.lit(1)).alias("parts"))
+    kept = texts.join(counts, "doc_id").where("parts >= least").select("doc_id", "profile")
+    return shared.join(kept, "doc_id")
+
+
 def _alike(shared: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect all texts which share a part and whose
     profiles differ by no more than similar sets can. Rows: part, doc_id,
@@ -385,13 +399,12 @@ def near_duplicate_classes(docs: DataFrame, size: int = 5, percent: int = 80) ->
     sets = stored(sets, "sets")
     first = rows.join(sets.select("set_key", F.col("first_id").alias("doc_id")), ["set_key", "doc_id"], "left_semi")
     shared = stored(_groups_of_parts(first.select(F.explode("parts").alias("part"), "doc_id")), "parts")
-    profiles = rows.select("doc_id", "profile")
-    clusters = components(_alike(shared.join(profiles, "doc_id"), percent))
+    clusters = components(_alike(_often_shared(shared, rows.select("doc_id", "profile", "least")), percent))
     found = components(cluster_links(docs, clusters, size, percent))
     named = sets.join(found, F.col("first_id") == F.col("node"), "left").where("copies > 1 OR root IS NOT NULL")
     classes = named.select("set_key", F.coalesce("root", "first_id").alias("component_id"))
     return (
-        rows.drop("parts")
+        rows.select("doc_id", "n_shingles", "set_key")
         .join(classes, "set_key", "left")
         .select(
             "doc_id",

@@ -110,7 +110,8 @@ def test_similar_sets_share_a_part():
         drop = int(size * (100 - percent) / 100)
         other = np.unique(base)[drop:]
         if len(other):
-            assert np.isin(shingle_join.part_keys(np.unique(base), percent), shingle_join.part_keys(other, percent)).any()
+            (keys, least), (others, _) = (shingle_join.part_keys(np.unique(one), percent) for one in (base, other))
+            assert np.isin(keys, others).sum() >= least > 0
 
 
 def test_components_of_chains_and_stars(spark):
