@@ -18,7 +18,7 @@ from ledgerlens.models.validation import regression_metrics
 from ledgerlens.operators import scaling
 from ledgerlens.operators.imputation import knn_fill
 from ledgerlens.plans.facts_queries import last_period_split
-from ledgerlens.sources.tables import read_facts
+from ledgerlens.sources.tables import read_facts, spread_rows
 from ledgerlens.taxonomy import COMPONENT_INDICES, OVERALL_INDEX
 
 FEATURES = [*COMPONENT_INDICES, "year", "region_code", "income_code"]
@@ -78,7 +78,7 @@ def run_chain(rows: DataFrame, fill: str, scale: str | None, regressor: str) ->
 
 def model_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, RMSE and R-squared of every chain on its training and test rows."""
-    rows = chain_rows(read_facts(spark, tables_dir)).checkpoint()
+    rows = chain_rows(spread_rows(read_facts(spark, tables_dir), "id")).checkpoint()
     scored = None
     for name, (fill, scale, regressor) in CHAINS.items():
         part = run_chain(rows, fill, scale, regressor).withColumn("chain", F.lit(name))
