@@ -1,8 +1,16 @@
-"""Model jobs use all cores whatever the layout of the table file."""
+"""Model jobs use all cores whatever the layout of the table file, and keep only
+the columns that they need."""
 
 from __future__ import annotations
 
-from ledgerlens.sources.tables import spread_rows
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
+
+from ledgerlens.models import training
+from ledgerlens.plans import model_queries
+from ledgerlens.sources.tables import FACTS_SCHEMA, spread_rows
 
 
 def test_rows_of_one_part_are_dealt_to_all_cores(spark):
@@ -12,3 +20,40 @@ def test_rows_of_one_part_are_dealt_to_all_cores(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     assert spread.collect() == spread.collect()
     assert spread_rows(rows, "id", least=600) is rows
+
+
+def test_all_models_score_a_row_in_one_pass(spark):
+    rows = spark.range(20).select("id", array_to_vector(F.array(F.col("id").cast("double"))).alias("vector"))
+    fitted = {
+        name: training._with_io(LinearRegression()).fit(rows.withColumn("label", F.col("id") * factor + 0.0))
+        for name, factor in (("double", 2), ("fourfold", 4))
+    }
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    counted = rows.select("id").coalesce(1).mapInArrow(seen, "id long").select(
+        "id", array_to_vector(F.array(F.col("id").cast("double"))).alias("vector"))
+    one = training.score_models(fitted, counted, ["id"])
+    found = {(r.id, r.model): r.prediction for r in one.collect()}
+    assert len(found) == 60 and read.value == 20
+    assert [found[10, m] for m in ("double", "fourfold", "ensemble")] == pytest.approx([20, 40, 30])
+
+
+def test_forecast_samples_are_ordered_without_their_source_columns(spark, tmp_path, monkeypatch):
+    rows = [(i, "AAA", "Name", 2000 + i, None, None, *[0.5] * 9, None, "x", None, None) for i in range(13)]
+    spark.createDataFrame(rows, FACTS_SCHEMA).write.parquet(f"{tmp_path}/development_facts.parquet")
+
+    class Ordered(Exception):
+        pass
+
+    def stop(df, *_):
+        raise Ordered(df.columns)
+
+    monkeypatch.setattr(model_queries, "ordinal_rank", stop)
+    with pytest.raises(Ordered) as found:
+        model_queries.forecast_institution_indices(spark, str(tmp_path), min_samples=1)
+    assert set(found.value.args[0]) == {"country_code", "year", "vector", "label"}
