@@ -4,12 +4,15 @@ Documents are dealt to blocks. A block lists its distinct n-grams of all
 orders with their counts; the lists are partitioned by n-gram hash, added up
 to the corpus's count tables, and each block gets back the totals of its own
 n-grams. The blocks then join these totals to their n-grams' occurrences and
-sum the scores of each document. Texts and n-grams are shuffled once each, and
-n-grams travel as sorted hash lists, which take a few bytes per entry.
+sum the scores of each document. Texts and n-grams are shuffled once each, in
+compressed pieces; n-grams travel as sorted hash lists, which take a few bytes
+per entry.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +23,50 @@ from ledgerlens.sources.tables import read_table
 
 #: Longest n-grams, and the factor for each step down to a shorter one.
 ORDER, BACKOFF = 3, 0.4
-#: Documents per block, on average.
-BLOCK_DOCS = 1000
+#: Characters per block, on average. A larger block lists fewer n-grams per text
+#: and takes more memory.
+BLOCK_CHARS = 9_000_000
+#: Documents of a block that are scored at a time.
+SCORED_DOCS = 200
 
 
 def _packed(values: np.ndarray) -> bytes:
     """Integers byte plane by byte plane, so that leading zeros compress away."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as out:
+        out.write(planes)
+    return sink.getvalue().to_pybytes()
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as source:
+        planes = np.frombuffer(source.read(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def _packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block in a batch as one compressed piece."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch]).sort_by("block")
+        blocks, starts = np.unique(table["block"].to_numpy(), return_index=True)
+        pieces = []
+        for start, end in zip(starts, [*starts[1:], len(table)]):
+            sink = pa.BufferOutputStream()
+            with pa.CompressedOutputStream(sink, "zstd") as out, pa.ipc.new_stream(out, table.schema) as writer:
+                writer.write_table(table.slice(start, end - start))
+            pieces.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array(pieces, pa.binary())], names=["block", "rows"])
+
+
+def _unpacked_rows(pieces: pa.ChunkedArray) -> pa.Table:
+    tables = []
+    for piece in pieces:
+        with pa.CompressedInputStream(pa.BufferReader(piece.as_buffer()), "zstd") as source:
+            tables.append(pa.ipc.open_stream(source).read_all())
+    return pa.concat_tables(tables)
+
+
 def occurrences(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the n-grams that end at each word, one row per order, 0 where
     a text has too few words before; and each text's number of words."""
@@ -74,19 +107,31 @@ def document_scores(grams: np.ndarray, inverse: np.ndarray, totals: np.ndarray,
     return np.bincount(owner, score, minlength=len(words))
 
 
+def block_scores(grams: np.ndarray, inverse: np.ndarray, totals: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """``document_scores`` of a whole block, some documents after the other."""
+    ends, parts = offsets_of(words), []
+    for first in range(0, len(words), SCORED_DOCS):
+        some = words[first : first + SCORED_DOCS]
+        own = slice(ends[first], ends[first + len(some)])
+        parts.append(document_scores(grams[:, own], inverse[:, own], totals, some))
+    return np.concatenate(parts)
+
+
 def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Per row: doc_id, n_words, log_score (sum over words) and mean_log_score.
 
     Words are runs without ASCII white space, A-Z as a-z. Null and empty texts
     have no words, log_score 0 and a null mean. Copies of a document count as
     other documents. Other columns are ignored."""
-    blocks = max(1, docs.count() // BLOCK_DOCS)
+    chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(1, chars // BLOCK_CHARS)
     bits = max(0, (blocks - 1).bit_length())
     block = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(blocks)).cast("int")
-    dealt = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", block.alias("block")).repartition("block")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", block.alias("block"))
+    dealt = rows.mapInArrow(_packed_rows, "block int, rows binary").repartition("block")
 
     def listed(table: pa.Table) -> pa.Table:
-        grams, _ = occurrences(text_values(table["text"]), order)
+        grams, _ = occurrences(text_values(_unpacked_rows(table["rows"])["text"]), order)
         values, counts, _ = _distinct(grams)
         parts = np.searchsorted(values, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)) if bits else []
         hashes = [_packed(np.diff(v, prepend=np.uint64(0))) for v in np.split(values, parts)]
@@ -105,12 +150,13 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
         split = np.split(totals, np.cumsum([len(v) for v in lists])[:-1])
         return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array([_packed(t) for t in split], pa.binary())})
 
-    def joined(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def joined(pieces: pa.Table, answers: pa.Table) -> pa.Table:
+        table = _unpacked_rows(pieces["rows"])
         grams, words = occurrences(text_values(table["text"]), order)
         _, _, inverse = _distinct(grams)
         answers = answers.sort_by("part")
         totals = np.concatenate([_unpacked(t, np.int64) for t in answers["totals"].to_pylist()])
-        scores = document_scores(grams, inverse, totals, words)
+        scores = block_scores(grams, inverse, totals, words)
         means = pa.array(scores / np.maximum(words, 1), pa.float64(), mask=words == 0)
         return pa.table({"doc_id": table["doc_id"], "n_words": pa.array(words), "log_score": pa.array(scores), "mean_log_score": means})
 

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerlens.llm import backoff_scores as scoring
 from ledgerlens.llm.backoff_scores import BACKOFF, backoff_scores
 from ledgerlens.llm.dom import Page, decode as decode_tree
 from ledgerlens.llm.html_extraction import _LabelledPage, extract, main_text, train as train_trees
@@ -51,6 +52,22 @@ def test_backoff_scores_equal_direct_counts(spark):
     assert backoff_scores(documents(spark, [])).count() == 0
 
 
+def test_backoff_scores_over_several_blocks(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice("a b c d e f g h".split()) for _ in range(rng.randint(1, 30))) for _ in range(40)]
+    monkeypatch.setattr(scoring, "BLOCK_CHARS", 200)
+    monkeypatch.setattr(scoring, "SCORED_DOCS", 3)
+    got = {r["doc_id"]: r["log_score"] for r in backoff_scores(documents(spark, dict(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(40)] == pytest.approx(direct_scores(texts, 3))
+
+
+def test_ngram_lists_travel_compressed():
+    counts = np.random.default_rng(1).geometric(0.9, 100_000).astype(np.uint32)
+    sent = scoring._packed(counts)
+    assert len(sent) < counts.nbytes / 20
+    assert (scoring._unpacked(sent, np.uint32) == counts).all()
+
+
 def test_rates_meet_their_targets(spark):
     rng = random.Random(6)
     kinds = {"x": ["la", "le", "lu"], "y": ["ka", "ke", "ku"]}
