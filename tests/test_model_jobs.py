@@ -3,9 +3,10 @@ the columns that they need."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from ledgerlens.models import training
@@ -57,3 +58,16 @@ def test_forecast_samples_are_ordered_without_their_source_columns(spark, tmp_pa
     with pytest.raises(Ordered) as found:
         model_queries.forecast_institution_indices(spark, str(tmp_path), min_samples=1)
     assert set(found.value.args[0]) == {"country_code", "year", "vector", "label"}
+
+
+def test_a_forests_predictions_are_sorted_once_per_row(spark):
+    rows = spark.range(60).select("id", array_to_vector(F.array(F.col("id").cast("double"))).alias("vector"), (F.col("id") % 7 + 0.0).alias("label"))
+    forest = training._with_io(RandomForestRegressor(numTrees=9, maxDepth=4, seed=3)).fit(rows)
+    spread = training.tree_spread(forest, rows, ["id"])
+    plan = spread._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_sort(") + plan.count("sort_array(") == 1
+    got = {r["id"]: r for r in spread.collect()}
+    for row in rows.collect():
+        trees = [tree.predict(row["vector"]) for tree in forest.trees]
+        assert [got[row["id"]][c] for c in ("lower", "mean", "upper")] == pytest.approx(
+            [np.percentile(trees, 5), np.mean(trees), np.percentile(trees, 95)])
