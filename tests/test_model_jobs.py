@@ -71,3 +71,13 @@ def test_a_forests_predictions_are_sorted_once_per_row(spark):
         trees = [tree.predict(row["vector"]) for tree in forest.trees]
         assert [got[row["id"]][c] for c in ("lower", "mean", "upper")] == pytest.approx(
             [np.percentile(trees, 5), np.mean(trees), np.percentile(trees, 95)])
+
+
+def test_forests_remember_the_nodes_of_rows(spark):
+    rows = spark.range(200).select(array_to_vector(F.array(F.col("id") % 13 + 0.0, F.col("id") % 5 + 0.0)).alias("vector"), (F.col("id") % 7 + 0.0).alias("label"))
+    plain = RandomForestRegressor(featuresCol="vector", numTrees=5, maxDepth=6, seed=3)
+    estimator = training._with_io(plain.copy())
+    assert estimator.getCacheNodeIds()
+    plain.setCacheNodeIds(False)
+    trees = [model.toDebugString.split("\n", 1)[1] for model in (plain.fit(rows), estimator.fit(rows))]
+    assert trees[0] == trees[1]
