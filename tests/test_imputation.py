@@ -8,8 +8,10 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from ledgerlens.operators.neighbours import pack_rows, unpack_rows
 from ledgerlens.operators.imputation import iterative_fill, knn_fill
 from ledgerlens.plans.panel_queries import impute_iterative, impute_knn
 
@@ -130,3 +132,17 @@ def test_coordinates_alone_decide_who_is_near(spark):
     df = _frame(spark, pdf)
     got = knn_fill(df, df, ["key"], "seq", COLS, k=1, coordinates=["a"]).collect()
     assert [(r["key"], r["column_name"], r["value"]) for r in got] == [("q", "b", 10.0)]
+
+
+def test_packed_donors_take_the_room_of_their_values():
+    # 20 of 100 cells hold a value; one row holds none.
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(5000, 100))
+    rows[rng.random(rows.shape) < 0.8] = np.nan
+    rows[7] = np.nan
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(5000)[::-1]), pa.array(list(rows))], names=["seq", "vals"])
+    pieces = [piece for packed in pack_rows(iter([batch])) for piece in packed.to_pylist()]
+    back, seqs = (np.concatenate(parts) for parts in zip(*(unpack_rows(piece, 100) for piece in pieces)))
+    np.testing.assert_array_equal(back, rows)
+    assert seqs.tolist() == list(range(4999, -1, -1))
+    assert sum(len(part) for piece in pieces for part in piece.values()) < 0.3 * rows.nbytes
