@@ -11,19 +11,19 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from ledgerlens.operators.neighbours import pack_rows, unpack_rows
+from ledgerlens.operators.neighbours import NearestDonors, neighbour_values, pack_rows, unpack_rows
 from ledgerlens.operators.imputation import iterative_fill, knn_fill
 from ledgerlens.plans.panel_queries import impute_iterative, impute_knn
 
 COLS = ["a", "b", "c"]
 
 
-def brute_knn(rows: pd.DataFrame, cols: list[str], k: int = 5) -> dict:
+def brute_knn(rows: pd.DataFrame, cols: list[str], k: int = 5, queries: int | None = None) -> dict:
     x = rows[cols].to_numpy(dtype=float)
     m = ~np.isnan(x)
     p = len(cols)
     out = {}
-    for i in range(len(rows)):
+    for i in range(len(rows) if queries is None else queries):
         for c in range(p):
             if m[i, c]:
                 continue
@@ -146,3 +146,32 @@ def test_packed_donors_take_the_room_of_their_values():
     np.testing.assert_array_equal(back, rows)
     assert seqs.tolist() == list(range(4999, -1, -1))
     assert sum(len(part) for piece in pieces for part in piece.values()) < 0.3 * rows.nbytes
+
+
+def test_search_loses_no_neighbour_whatever_the_size_of_values():
+    # Column 0 lies far from 0, column 1 holds values whose squares overflow.
+    rng = np.random.default_rng(11)
+    rows = rng.normal(size=(700, 4)) + [1e6, 0, 0, 0]
+    rows[::50, 1] = 1e200
+    rows[rng.random(rows.shape) < 0.4] = np.nan
+    rows = rows[~np.isnan(rows).all(axis=1)][:600]
+    found = NearestDonors(rows[:60], range(4), 5)
+    found.meet(rows, np.arange(600))
+    pdf = pd.DataFrame(rows, columns=list("abcd")).assign(seq=np.arange(600), key=np.arange(600))
+    expected, fills = brute_knn(pdf, list("abcd"), queries=60), found.fills()
+    for (row, column), value in expected.items():
+        assert fills[row, "abcd".index(column)] == pytest.approx(value, rel=1e-9)
+
+
+def test_donors_are_stored_once_for_all_tiles(spark):
+    rows = spark.range(400).selectExpr("id AS seq", "double(id) AS a", "IF(id % 2 = 0, double(id), NULL) AS b")
+    found = neighbour_values(rows, rows, ["seq"], "seq", ["a", "b"], tile_rows=50)
+    assert "explode" not in found._jdf.queryExecution().toString()
+    assert found.count() == 400
+
+
+def test_rows_without_any_donor_are_kept(spark):
+    rows = spark.createDataFrame([(1, 2.0, None), (2, None, None)], "seq long, a double, b double")
+    found = neighbour_values(rows, rows.limit(0), ["seq"], "seq", ["a", "b"]).collect()
+    assert sorted(r.seq for r in found) == [1, 2]
+    assert all(math.isnan(value) for r in found for value in r.fills)
