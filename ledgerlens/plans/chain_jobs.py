@@ -9,6 +9,9 @@ so no test year is ever seen while fitting.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,9 +68,12 @@ def _knn_filled(rows: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def run_chain(rows: DataFrame, fill: str, scale: str | None, regressor: str) -> DataFrame:
-    """(id, part, actual, prediction) of one chain fitted on training rows."""
-    filled = _median_filled(rows) if fill == "median" else _knn_filled(rows)
+FILLS = {"median": _median_filled, "knn": _knn_filled}
+
+
+def run_chain(filled: DataFrame, scale: str | None, regressor: str) -> DataFrame:
+    """(id, part, actual, prediction) of one chain fitted on the training rows
+    of ``filled``."""
     if scale is not None:
         stats = scaling.SCALER_STATS[scale](filled.where(F.col("part") == "train"), FEATURES)
         filled = scaling.apply_scaling(filled, stats, FEATURES)
@@ -79,9 +85,10 @@ def run_chain(rows: DataFrame, fill: str, scale: str | None, regressor: str) ->
 def model_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, RMSE and R-squared of every chain on its training and test rows."""
     rows = chain_rows(spread_rows(read_facts(spark, tables_dir), "id")).checkpoint()
-    scored = None
-    for name, (fill, scale, regressor) in CHAINS.items():
-        part = run_chain(rows, fill, scale, regressor).withColumn("chain", F.lit(name))
-        scored = part if scored is None else scored.unionByName(part)
+    # Chains with the same fill share its rows; all fit at once, as boosting alone leaves cores idle.
+    filled = {name: fill(rows).checkpoint() for name, fill in FILLS.items()}
+    with ThreadPoolExecutor(max_workers=len(CHAINS)) as pool:
+        fits = {name: pool.submit(run_chain, filled[fill], scale, regressor) for name, (fill, scale, regressor) in CHAINS.items()}
+    scored = reduce(DataFrame.unionByName, [fit.result().withColumn("chain", F.lit(name)) for name, fit in fits.items()])
     metrics = regression_metrics(scored, group=("chain", "part"))
     return metrics.select("chain", "part", F.col("n").cast("bigint").alias("rows"), "rmse", "r2")

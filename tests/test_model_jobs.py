@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from ledgerlens.models import training
-from ledgerlens.plans import model_queries
+from ledgerlens.plans import chain_jobs, model_queries
 from ledgerlens.sources.tables import FACTS_SCHEMA, spread_rows
 
 
@@ -81,3 +81,16 @@ def test_forests_remember_the_nodes_of_rows(spark):
     plain.setCacheNodeIds(False)
     trees = [model.toDebugString.split("\n", 1)[1] for model in (plain.fit(rows), estimator.fit(rows))]
     assert trees[0] == trees[1]
+
+
+def test_chains_with_the_same_fill_share_its_rows(spark, tmp_path, monkeypatch):
+    # Ten entities over ten years; every third row lacks an index.
+    rows = [(i, f"E{i % 10}", "Name", 2000 + i // 10, "R", "I", None if i % 3 == 0 else i / 100, *[0.5 + i / 200] * 8, None, "x", None, None)
+            for i in range(100)]
+    spark.createDataFrame(rows, FACTS_SCHEMA).write.parquet(f"{tmp_path}/development_facts.parquet")
+    searches, search = [], chain_jobs.knn_fill
+    monkeypatch.setattr(chain_jobs, "knn_fill", lambda *args, **kwargs: searches.append(1) or search(*args, **kwargs))
+    monkeypatch.setattr(training, "REGRESSORS", dict.fromkeys(training.REGRESSORS, LinearRegression))
+    found = {(r.chain, r.part): r["rows"] for r in chain_jobs.model_chains(spark, str(tmp_path)).collect()}
+    assert found == {(chain, part): n for chain in chain_jobs.CHAINS for part, n in (("train", 80), ("test", 20))}
+    assert len(searches) == 1
